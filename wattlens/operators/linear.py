@@ -176,29 +176,71 @@ def ridge(train: Moments, alpha: float, centre=None, scale=None, intercept: bool
     return _finish(train, w, centre, scale, intercept)
 
 
+def _exact_on_support(gram, rhs, l1, l2, w, positive):
+    """The exact minimiser for the support and signs of ``w`` when it
+    satisfies the optimality conditions, else None."""
+    p = len(rhs)
+    active = [j for j in range(p) if w[j] != 0]
+    new = np.zeros(p)
+    if active:
+        idx = np.array(active)
+        signs = np.sign(w[idx])
+        try:
+            new[idx] = np.linalg.solve(gram[np.ix_(idx, idx)] + l2 * np.eye(len(idx)), rhs[idx] - l1 * signs)
+        except np.linalg.LinAlgError:
+            return None
+        if np.any(np.sign(new[idx]) != signs):
+            return None
+    grad = rhs - gram @ new - l2 * new
+    slack = l1 * (1 + 1e-9) + 1e-15 * max(1.0, float(np.abs(rhs).max()))
+    for j in range(p):
+        if new[j] == 0 and (grad[j] > slack or (not positive and grad[j] < -slack)):
+            return None
+    return new
+
+
 def coordinate_descent(gram: np.ndarray, rhs: np.ndarray, l1: float, l2: float, positive: bool = False,
                        start: np.ndarray | None = None, tol: float = 1e-13, max_sweeps: int = 200000) -> np.ndarray:
-    """Minimise w'Gw/2 - r'w + l1 |w|_1 + l2 |w|^2 / 2 by cyclic coordinate descent."""
+    """Minimise w'Gw/2 - r'w + l1 |w|_1 + l2 |w|^2 / 2.
+
+    Cyclic coordinate descent finds the support and signs; every few sweeps
+    the optimality conditions are solved exactly on that support, which ends
+    the descent as soon as the support is right.
+    """
     p = len(rhs)
     w = np.zeros(p) if start is None else start.astype(float).copy()
-    diag = np.diag(gram)
-    for _ in range(max_sweeps):
+    g = gram.tolist()
+    r = rhs.tolist()
+    diag = [g[j][j] for j in range(p)]
+    wl = w.tolist()
+    for sweep in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
             denom = diag[j] + l2
             if denom <= 0:
                 new = 0.0
             else:
-                rho = rhs[j] - gram[j] @ w + diag[j] * w[j]
+                gj = g[j]
+                rho = r[j] - sum(gj[k] * wl[k] for k in range(p)) + diag[j] * wl[j]
                 if positive:
                     new = max(rho - l1, 0.0) / denom
+                elif rho > l1:
+                    new = (rho - l1) / denom
+                elif rho < -l1:
+                    new = (rho + l1) / denom
                 else:
-                    new = np.sign(rho) * max(abs(rho) - l1, 0.0) / denom
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        if biggest <= tol * max(1.0, float(np.max(np.abs(w)))):
+                    new = 0.0
+            biggest = max(biggest, abs(new - wl[j]))
+            wl[j] = new
+        if biggest <= tol * max(1.0, max(abs(v) for v in wl)):
             break
-    return w
+        if sweep % 10 == 9:
+            exact = _exact_on_support(gram, rhs, l1, l2, np.array(wl), positive)
+            if exact is not None:
+                return exact
+    w = np.array(wl)
+    exact = _exact_on_support(gram, rhs, l1, l2, w, positive)
+    return w if exact is None else exact
 
 
 def elastic_net(train: Moments, alpha: float, rho: float = 1.0, positive: bool = False, centre=None, scale=None,

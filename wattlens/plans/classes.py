@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions.columns import family_label, is_compliant, is_residential, round_half_even
 from wattlens.operators.order_stats import exact_percentiles, null_safe_join
-from wattlens.plans.common import ID, load_buildings, load_clean
+from wattlens.plans.common import BUILDINGS_SQL, CLEAN_SQL, ID, load_buildings, load_clean
 
 PTYPE = "primary_property_type"
 BTYPE = "building_type"
@@ -204,3 +204,52 @@ def family_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building tagged residential or business."""
     b = load_buildings(spark, data_dir)
     return b.select(ID, family_label().alias("family"))
+
+
+# Reference SQL of the jobs above, over views named after the tables.
+CLASS_STATISTICS_SQL = f"""
+SELECT primary_property_type, count(*) AS n,
+       round_even(sum(property_gfa_total)::DOUBLE, 1) AS area_sum,
+       round_even(avg(property_gfa_total), 1) AS area_mean,
+       round_even(median(property_gfa_total::DOUBLE), 1) AS area_median,
+       round_even(stddev_samp(property_gfa_total), 1) AS area_std,
+       round_even(min(property_gfa_total)::DOUBLE, 1) AS area_min,
+       round_even(max(property_gfa_total)::DOUBLE, 1) AS area_max,
+       round_even(sum(site_eui_kbtu_sf), 1) AS eui_sum, round_even(avg(site_eui_kbtu_sf), 1) AS eui_mean,
+       round_even(median(site_eui_kbtu_sf), 1) AS eui_median, round_even(stddev_samp(site_eui_kbtu_sf), 1) AS eui_std,
+       round_even(sum(ghg_emissions_intensity), 1) AS gi_sum, round_even(avg(ghg_emissions_intensity), 1) AS gi_mean,
+       round_even(median(ghg_emissions_intensity), 1) AS gi_median,
+       round_even(stddev_samp(ghg_emissions_intensity), 1) AS gi_std
+FROM ({CLEAN_SQL}) WHERE primary_property_type IS NOT NULL GROUP BY 1
+"""
+WEIGHTED_SHARES_SQL = f"""
+WITH per AS (SELECT primary_property_type, count(*) AS n,
+                    coalesce(sum(property_gfa_total), 0)::DOUBLE AS area,
+                    coalesce(sum(site_energy_use_kbtu), 0) AS energy, coalesce(sum(total_ghg_emissions), 0) AS ghg
+             FROM ({CLEAN_SQL}) WHERE primary_property_type IS NOT NULL GROUP BY 1),
+s AS (SELECT *, n / sum(n) OVER () AS share_n, area / nullif(sum(area) OVER (), 0) AS share_area,
+             energy / nullif(sum(energy) OVER (), 0) AS share_energy, ghg / nullif(sum(ghg) OVER (), 0) AS share_ghg
+      FROM per)
+SELECT *, row_number() OVER (ORDER BY share_area DESC NULLS LAST, primary_property_type)::INTEGER AS pos FROM s
+"""
+CLASS_QUERY_SQL = f"""
+WITH kept AS (SELECT * FROM ({BUILDINGS_SQL})
+              WHERE (coalesce(contains(building_type, 'Multifamily'), false)
+                     OR coalesce(contains(primary_property_type, 'Multifamily'), false))
+                AND compliance_status = 'Compliant')
+SELECT primary_property_type, count(*) AS n, count(*) / (SELECT count(*) FROM kept) AS share
+FROM kept GROUP BY 1
+"""
+GROUP_MISSINGNESS_SQL = f"""
+SELECT primary_property_type, count(*) AS rows, count(energystar_score) AS scored,
+       avg(energystar_score) AS mean, median(energystar_score) AS median,
+       count(*) - count(energystar_score) AS missing
+FROM ({CLEAN_SQL}) WHERE primary_property_type IS NOT NULL GROUP BY 1
+"""
+SUMMARY_MARGINS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, count({c}) AS count, coalesce(sum({c}::DOUBLE), 0) AS sum, avg({c}::DOUBLE) AS mean, "
+    f"median({c}::DOUBLE) AS median, stddev_samp({c}::DOUBLE) AS std FROM ({CLEAN_SQL})"
+    for c in ["property_gfa_total", "property_gfa_parking", "property_gfa_buildings",
+              "largest_property_use_type_gfa", "second_largest_property_use_type_gfa",
+              "third_largest_property_use_type_gfa", "site_energy_use_kbtu", "site_energy_use_wn_kbtu",
+              "steam_use_kbtu", "electricity_kbtu", "natural_gas_kbtu", "total_ghg_emissions"])

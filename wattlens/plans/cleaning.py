@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.plans.common import ID, load_buildings, load_tagged
+from wattlens.plans.common import CLEAN_SQL, ID, load_buildings, load_tagged
 from wattlens.sources.tables import DROPPED_ON_CLEAN, write_table
 
 
@@ -34,3 +34,14 @@ def clean_buildings(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     f"{out_dir}/clean")
         write_table(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/rejected")
     return tagged.select(ID, "reason")
+
+
+# Reference SQL of the cleaning job, over views named after the tables.
+CLEAN_BUILDINGS_SQL = """
+SELECT ose_building_id,
+       CASE WHEN outlier IS NOT NULL THEN 'outlier'
+            WHEN compliance_status IS DISTINCT FROM 'Compliant' THEN 'not_compliant'
+            WHEN ose_building_id IN (SELECT building_id FROM deny_ids WHERE building_id IS NOT NULL) THEN 'denied'
+       END AS reason
+FROM (SELECT DISTINCT * FROM buildings)
+"""

@@ -43,3 +43,13 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean buildings: kept rows without the constant administrative columns."""
     tagged = load_tagged(spark, data_dir)
     return tagged.where(F.col("reason").isNull()).drop("reason", *DROPPED_ON_CLEAN)
+
+
+# Reference SQL (DuckDB dialect) for the building tables registered as views:
+# distinct building rows, and the clean rows used by most jobs.
+BUILDINGS_SQL = "SELECT DISTINCT * FROM buildings"
+CLEAN_SQL = (
+    "SELECT * FROM (SELECT DISTINCT * FROM buildings) b "
+    "WHERE outlier IS NULL AND compliance_status IS NOT DISTINCT FROM 'Compliant' "
+    "AND ose_building_id NOT IN (SELECT building_id FROM deny_ids WHERE building_id IS NOT NULL)"
+)

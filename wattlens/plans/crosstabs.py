@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.columns import residential_label as residential_col, round_half_even
-from wattlens.plans.common import ID, load_buildings, load_clean
+from wattlens.plans.common import BUILDINGS_SQL, CLEAN_SQL, ID, load_buildings, load_clean
 from wattlens.plans.labels import strict_residential_rows
 from wattlens.sources.tables import write_table
 
@@ -153,3 +153,51 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     names = df.select("neighborhood").distinct()
     w = Window.orderBy("neighborhood")
     return names.select("neighborhood", (F.row_number().over(w) - 1).cast("int").alias("code"))
+
+
+# Reference SQL of the jobs above, over views named after the tables.
+VALUE_COUNTS_SQL = f"""
+SELECT building_type, primary_property_type, count(*) AS count FROM ({BUILDINGS_SQL})
+WHERE building_type IS NOT NULL AND primary_property_type IS NOT NULL GROUP BY ALL
+"""
+CONTINGENCY_TABLE_SQL = f"""
+WITH c AS ({VALUE_COUNTS_SQL})
+SELECT r.building_type, k.primary_property_type, coalesce(c.count, 0) AS count
+FROM (SELECT DISTINCT building_type FROM c) r CROSS JOIN (SELECT DISTINCT primary_property_type FROM c) k
+LEFT JOIN c ON c.building_type = r.building_type AND c.primary_property_type = k.primary_property_type
+UNION ALL SELECT building_type, 'Total', sum(count) FROM c GROUP BY building_type
+UNION ALL SELECT 'Total', primary_property_type, sum(count) FROM c GROUP BY primary_property_type
+UNION ALL SELECT 'Total', 'Total', coalesce(sum(count), 0) FROM c
+"""
+MARGINAL_DISTRIBUTION_SQL = f"""
+WITH per AS (SELECT building_type, count(primary_property_type) AS n FROM ({BUILDINGS_SQL})
+             WHERE building_type IS NOT NULL GROUP BY building_type)
+SELECT building_type, n, row_number() OVER (ORDER BY n DESC, building_type)::INTEGER AS rank,
+       round_even(100.0 * n / sum(n) OVER (), 1) AS pct FROM per
+"""
+CONDITIONAL_PROBABILITIES_SQL = f"""
+WITH c AS ({VALUE_COUNTS_SQL})
+SELECT building_type, primary_property_type, count / sum(count) OVER (PARTITION BY building_type) AS p FROM c
+"""
+CATEGORY_AREA_TABLE_SQL = f"""
+WITH per AS (SELECT largest_property_use_type AS label, count(*) AS n,
+                    sum(coalesce(largest_property_use_type_gfa, 0)) AS area
+             FROM ({BUILDINGS_SQL}) WHERE largest_property_use_type IS NOT NULL GROUP BY 1)
+SELECT label, n, area, n / sum(n) OVER () AS share_n, area / sum(area) OVER () AS share_area,
+       row_number() OVER (ORDER BY area DESC, label)::INTEGER AS pos FROM per
+"""
+MULTIPARTITION_SQL = f"""
+WITH per AS (SELECT building_type, primary_property_type, count(*) AS rows FROM ({CLEAN_SQL})
+             WHERE building_type IS NOT NULL AND primary_property_type IS NOT NULL GROUP BY ALL)
+SELECT *, (row_number() OVER (ORDER BY rows DESC, building_type, primary_property_type) - 1)::INTEGER AS seg_rank
+FROM per
+"""
+RANK_ENCODE_SQL = f"""
+WITH per AS (SELECT primary_property_type, sum(property_gfa_total)::DOUBLE AS area FROM ({CLEAN_SQL})
+             WHERE primary_property_type IS NOT NULL GROUP BY 1)
+SELECT *, (row_number() OVER (ORDER BY area DESC, primary_property_type) - 1)::INTEGER AS code FROM per
+"""
+LABEL_ENCODE_SQL = f"""
+SELECT neighborhood, (row_number() OVER (ORDER BY neighborhood COLLATE "binary") - 1)::INTEGER AS code
+FROM (SELECT DISTINCT neighborhood FROM buildings WHERE neighborhood IS NOT NULL)
+"""

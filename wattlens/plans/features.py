@@ -10,7 +10,7 @@ from wattlens.functions.columns import abstract_btype, residential_label, safe_d
 from wattlens.operators.order_stats import exact_percentiles, null_safe_join
 from wattlens.operators.resample import contiguous_folds, hash_rank, hash_split
 from wattlens.operators.uses import allocate_uses
-from wattlens.plans.common import ID, load_clean
+from wattlens.plans.common import CLEAN_SQL, ID, load_clean
 from wattlens.plans.crosstabs import rank_codes
 from wattlens.sources.tables import write_table
 
@@ -224,3 +224,20 @@ def segment_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_frame(df: DataFrame, k: int, groups: list[str] = ()) -> DataFrame:
     """Contiguous folds in id order within groups of a model frame."""
     return contiguous_folds(df, ID, k, groups)
+
+
+# Reference SQL of the split and fold jobs, over views named after the tables.
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH h AS (SELECT ose_building_id, ('0x' || substr(md5('42:' || ose_building_id::VARCHAR), 1, 15))::BIGINT AS h
+           FROM ({CLEAN_SQL})),
+r AS (SELECT ose_building_id, row_number() OVER (ORDER BY h, ose_building_id) - 1 AS pos, count(*) OVER () AS n FROM h)
+SELECT ose_building_id, CASE WHEN pos < ceil(0.75 * n) THEN 'test' ELSE 'train' END AS split FROM r
+"""
+KFOLD_SQL = f"""
+WITH c AS (SELECT ose_building_id, row_number() OVER (ORDER BY ose_building_id) - 1 AS pos, count(*) OVER () AS n
+           FROM ({CLEAN_SQL}))
+SELECT ose_building_id,
+       (CASE WHEN pos < (n % 10) * (n // 10 + 1) THEN pos // (n // 10 + 1)
+             ELSE (n % 10) + (pos - (n % 10) * (n // 10 + 1)) // (n // 10) END)::INTEGER AS fold
+FROM c
+"""

@@ -16,7 +16,7 @@ from wattlens.functions.columns import (abstract_btype as abstract_btype_col, fa
                                         safe_ln)
 from wattlens.operators.order_stats import all_modes
 from wattlens.operators.selection import id_set_algebra as id_sets
-from wattlens.plans.common import ID, load_buildings, load_clean
+from wattlens.plans.common import BUILDINGS_SQL, CLEAN_SQL, ID, load_buildings, load_clean
 
 SLOTS = [
     (1, "largest_property_use_type", "largest_property_use_type_gfa"),
@@ -238,3 +238,75 @@ def modal_slope_split(spark: SparkSession, data_dir: str) -> DataFrame:
     out = df.crossJoin(F.broadcast(mode))
     on = F.abs(F.try_divide(F.col("r"), F.col("_mode")) - 1) <= F.lit(0.01)
     return out.select(ID, "r", F.coalesce(on, F.lit(False)).alias("on_mode"))
+
+
+# Reference SQL of the jobs above, over views named after the tables.
+FAMILY_SPLIT_SQL = f"""
+SELECT ose_building_id,
+       CASE WHEN coalesce(contains(building_type, 'Multifamily'), false)
+              OR coalesce(contains(primary_property_type, 'Multifamily'), false)
+            THEN 'residential' ELSE 'business' END AS family
+FROM ({BUILDINGS_SQL})
+"""
+ABSTRACT_BTYPE_SQL = f"""
+SELECT ose_building_id,
+       CASE WHEN building_type IS NULL THEN NULL
+            WHEN contains(building_type, 'Multifamily') THEN 'Multifamily'
+            WHEN contains(lower(building_type), 'nonresidential') THEN 'NonResidential'
+            ELSE 'School' END AS abstract
+FROM ({BUILDINGS_SQL})
+"""
+STRICT_RESIDENTIAL_SQL = f"""
+SELECT ose_building_id, building_type, primary_property_type
+FROM ({BUILDINGS_SQL})
+WHERE compliance_status = 'Compliant'
+  AND (coalesce(contains(building_type, 'Multifamily'), false)
+       OR coalesce(contains(primary_property_type, 'Multifamily'), false))
+  AND coalesce(building_type NOT IN ('Campus', 'NonResidential'), true)
+"""
+BOUNDING_BOX_SQL = f"""
+SELECT ose_building_id, latitude, longitude FROM ({BUILDINGS_SQL})
+WHERE longitude > -122.35 AND longitude < -122.32 AND latitude > 47.60 AND latitude < 47.63
+"""
+AREA_PER_FLOOR_SQL = f"""
+SELECT ose_building_id, property_gfa_buildings / number_of_floors AS per_floor
+FROM ({CLEAN_SQL}) WHERE number_of_floors > 0
+"""
+ENERGY_BALANCE_SQL = f"""
+SELECT ose_building_id, e, e_v,
+       CASE WHEN e IS NULL OR e = 0 THEN NULL ELSE 100 * abs(e - e_v) / e END AS err,
+       coalesce(CASE WHEN e IS NULL OR e = 0 THEN NULL ELSE 100 * abs(e - e_v) / e END > 1, false) AS flagged,
+       coalesce(e_v > e, false) AS over
+FROM (SELECT ose_building_id, site_energy_use_kbtu AS e,
+             coalesce(electricity_kbtu, 0) + coalesce(steam_use_kbtu, 0) + coalesce(natural_gas_kbtu, 0) AS e_v
+      FROM ({CLEAN_SQL}))
+"""
+SLOT_LOOKUP_SQL = f"""
+SELECT ose_building_id,
+       CASE WHEN third_largest_property_use_type = 'Parking' THEN 3
+            WHEN second_largest_property_use_type = 'Parking' THEN 2
+            WHEN largest_property_use_type = 'Parking' THEN 1 ELSE -1 END AS pos,
+       CASE WHEN third_largest_property_use_type = 'Parking' THEN coalesce(third_largest_property_use_type_gfa, 0)
+            WHEN second_largest_property_use_type = 'Parking' THEN coalesce(second_largest_property_use_type_gfa, 0)
+            WHEN largest_property_use_type = 'Parking' THEN coalesce(largest_property_use_type_gfa, 0)
+            ELSE 0 END::DOUBLE AS gfa
+FROM ({BUILDINGS_SQL})
+"""
+RATIO_CLASSES_SQL = f"""
+SELECT ose_building_id, r,
+       CASE WHEN abs(r / 3.142857 - 1) < 0.15 THEN 0 WHEN abs(r / 2.3 - 1) < 0.2 THEN 1
+            WHEN abs(r / 1.5 - 1) < 0.3 THEN 2 ELSE 3 END AS class
+FROM (SELECT ose_building_id,
+             CASE WHEN site_eui_kbtu_sf = 0 THEN NULL ELSE source_eui_kbtu_sf / site_eui_kbtu_sf END AS r
+      FROM ({CLEAN_SQL}))
+"""
+SOURCE_SITE_ANOMALIES_SQL = f"""
+SELECT * FROM (
+  SELECT ose_building_id,
+         CASE WHEN y = 0 THEN 'zero' WHEN y > 0 AND r < 1 THEN 'low' WHEN r > 3.62 THEN 'high' END AS kind, r
+  FROM (SELECT ose_building_id, source_eui_kbtu_sf AS y,
+               CASE WHEN site_eui_kbtu_sf <> 0 THEN source_eui_kbtu_sf / site_eui_kbtu_sf
+                    WHEN source_eui_kbtu_sf > 0 THEN 'Infinity'::DOUBLE END AS r
+        FROM ({CLEAN_SQL}) WHERE source_eui_kbtu_sf IS NOT NULL AND site_eui_kbtu_sf IS NOT NULL))
+WHERE kind IS NOT NULL
+"""
