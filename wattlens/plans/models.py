@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators import linear as lm
-from wattlens.operators.order_stats import exact_percentiles
+from wattlens.operators.order_stats import exact_percentiles, running_rank
 from wattlens.operators.resample import contiguous_folds, hash_rank, hash_split
 from wattlens.operators.tdist import t_two_sided_p
 from wattlens.plans.common import ID, load_clean
 from wattlens.plans.features import FEATURES, SPLIT_SEED, TARGETS, TEST_FRACTION, ml_table_of
+from wattlens.session import materialize
 
 VARS = FEATURES + ["label"]
 MAIN_TARGET = "ie"
@@ -49,7 +50,7 @@ def model_frame(spark: SparkSession, data_dir: str, targets=TARGETS, seed: int =
                 test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Model frame rows of the targets with their split (raw features)."""
     frame = long_frame(ml_table_of(load_clean(spark, data_dir)), targets)
-    return hash_split(frame, ID, seed, test_fraction, groups=["target"])
+    return materialize(hash_split(frame, ID, seed, test_fraction, groups=["target"]))
 
 
 def split_moments(frame: DataFrame, extra: list[str] = ()) -> dict:
@@ -461,7 +462,7 @@ def seed_stability(spark: SparkSession, data_dir: str, seeds: int = SEEDS) -> Da
     both = frame.crossJoin(F.broadcast(reps))
     ranked = hash_rank(both, ID, F.col("seed").cast("string"), ["seed"])
     n_test = F.ceil(F.col("_n").cast("double") * F.lit(SEED_TEST_FRACTION))
-    split = ranked.withColumn("split", F.when(F.col("_pos") < n_test, "test").otherwise("train"))
+    split = materialize(ranked.withColumn("split", F.when(F.col("_pos") < n_test, "test").otherwise("train")))
     moms = lm.grouped_moments(split, ["seed", "split"], VARS)
     scores = []
     for s in range(seeds):
@@ -634,3 +635,134 @@ def lasso_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     lars = lasso_lars_cv(spark, data_dir).where("best").select("alpha").first()["alpha"]
     return spark.createDataFrame([(ic, cv, lars, float(np.mean([ic, cv, lars])))],
                                  "ic_alpha double, cv_alpha double, lars_alpha double, consensus double")
+
+
+METRIC_FOLDS = 5
+EPS = 2.220446e-16
+METRICS = ["explained_variance", "max_error", "mae", "mse", "rmse", "msle", "median_ae", "r2",
+           "poisson_deviance", "gamma_deviance", "mape"]
+
+
+def metric_suite(spark: SparkSession, data_dir: str, k: int = METRIC_FOLDS) -> DataFrame:
+    """Eleven regression metrics of ridge per fold and side, refitting the
+    scaling on each fold's training part, with their mean and sample std.
+
+    Fits come from fold statistics; every training row is then scored by
+    all k fits at once (a row and the k coefficient sets), and the metrics
+    are grouped aggregations over (fold, side)."""
+    frame = model_frame(spark, data_dir, [MAIN_TARGET]).where(F.col("split") == "train").drop("split")
+    folded = materialize(contiguous_folds(frame, ID, k))
+    moms = lm.grouped_moments(folded, ["fold"], VARS)
+    whole = lm.total(list(moms.values()))
+    fits = []
+    for (fold,), part in moms.items():
+        rest = whole - part
+        b0, c = lm.ridge(rest, RIDGE_ALPHA, *rest.scale()).raw()
+        fits.append((int(fold), float(b0), [float(v) for v in c]))
+    coefs = spark.createDataFrame(fits, "fit int, _b0 double, _c array<double>")
+    scored = folded.crossJoin(F.broadcast(coefs))
+    pred = F.col("_b0")
+    for i, f in enumerate(FEATURES):
+        pred = pred + F.col(f) * F.col("_c")[i]
+    rows = scored.select(F.col("fit").alias("fold"),
+                         F.when(F.col("fold") == F.col("fit"), "test").otherwise("train").alias("side"),
+                         F.col("label").alias("y"), pred.alias("p"))
+    rows = rows.withColumn("err", F.col("y") - F.col("p"))
+    y, p, err = F.col("y"), F.col("p"), F.col("err")
+    agg = rows.groupBy("fold", "side").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("err").alias("_verr"), F.var_pop("y").alias("_vy"),
+        F.max(F.abs(err)).alias("max_error"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
+        F.min(F.least(y, p)).alias("_min_yp"), F.min(y).alias("_min_y"), F.min(p).alias("_min_p"),
+        F.avg(F.pow(F.log1p(y) - F.log1p(p), 2)).alias("_msle"),
+        F.avg(2 * (F.when(y > 0, y * F.log(F.try_divide(y, p))).otherwise(0.0) - y + p)).alias("_pois"),
+        F.avg(2 * (F.log(F.try_divide(p, y)) + F.try_divide(y, p) - 1)).alias("_gamma"),
+        F.avg(F.abs(err) / F.greatest(F.abs(y), F.lit(EPS))).alias("mape"))
+    med = exact_percentiles(rows.select("fold", "side", F.abs(err).alias("ae")), ["fold", "side"], "ae", [0.5],
+                            ["median_ae"])
+    wide = agg.join(med, ["fold", "side"]).select(
+        "fold", "side",
+        (1 - F.try_divide(F.col("_verr"), F.col("_vy"))).alias("explained_variance"), "max_error", "mae", "mse",
+        F.sqrt("mse").alias("rmse"), F.when(F.col("_min_yp") >= 0, F.col("_msle")).alias("msle"), "median_ae",
+        (1 - F.try_divide(F.col("mse"), F.col("_vy"))).alias("r2"),
+        F.when(F.col("_min_p") > 0, F.col("_pois")).alias("poisson_deviance"),
+        F.when((F.col("_min_p") > 0) & (F.col("_min_y") > 0), F.col("_gamma")).alias("gamma_deviance"), "mape")
+    parts = ", ".join(f"'{m}', {m}" for m in METRICS)
+    long = wide.select(F.col("fold").cast("string").alias("fold"), "side",
+                       F.expr(f"stack({len(METRICS)}, {parts}) as (metric, value)"))
+    summary = long.groupBy("side", "metric").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    summary = summary.select("side", "metric", F.expr("stack(2, 'mean', mean, 'std', std) as (fold, value)"))
+    return long.unionByName(summary.select("fold", "side", "metric", "value"))
+
+
+PERMUTATION_REPEATS = 10
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PERMUTATION_REPEATS) -> DataFrame:
+    """Drop in test R² of the ridge fit for ie when one feature's values are
+    permuted by a seeded hash order, over 10 repeats.
+
+    The permutation pairs the row at position p in id order with the row at
+    position p in hash order: two ranks and one equi-join on (repeat,
+    position), no collection of the test rows anywhere."""
+    frame = model_frame(spark, data_dir, [MAIN_TARGET])
+    mom = split_moments(frame)
+    train, test_m = mom[(MAIN_TARGET, "train")], mom[(MAIN_TARGET, "test")]
+    fit = lm.ridge(train, RIDGE_ALPHA, *train.scale())
+    base = lm.r2(test_m, fit)
+    b0, c = fit.raw()
+    test = frame.where(F.col("split") == "test").drop("split", "target")
+    reps = spark.range(repeats).select(F.col("id").cast("int").alias("repeat"))
+    both = test.crossJoin(F.broadcast(reps))
+    id_rank = running_rank(both, ["repeat"], [ID], squash=False).select(
+        "repeat", F.col("_before").alias("pos"), ID, "label", *FEATURES)
+    h_rank = hash_rank(both, ID, F.col("repeat").cast("string"), ["repeat"]).select(
+        "repeat", F.col("_pos").alias("pos"), *[F.col(f).alias(f"_src_{f}") for f in FEATURES])
+    paired = id_rank.join(h_rank, ["repeat", "pos"])
+    pred = F.lit(float(b0))
+    for f, w in zip(FEATURES, c):
+        pred = pred + F.col(f) * F.lit(float(w))
+    resid = F.col("label") - pred
+    aggs = [F.avg("label").alias("_my"), F.var_pop("label").alias("_vy"), F.count(F.lit(1)).alias("_n")]
+    for f, w in zip(FEATURES, c):
+        r_f = resid - F.lit(float(w)) * (F.col(f"_src_{f}") - F.col(f))
+        aggs.append(F.avg(r_f * r_f).alias(f"_mse_{f}"))
+    per_rep = paired.groupBy("repeat").agg(*aggs)
+    parts = ", ".join(f"'{f}', 1 - _mse_{f} / _vy" for f in FEATURES)
+    long = per_rep.select("repeat", F.expr(f"stack({len(FEATURES)}, {parts}) as (feature, r2)"))
+    drops = long.select("feature", (F.lit(base) - F.col("r2")).alias("drop"))
+    return drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
+
+
+PD_POINTS = 20
+PD_CURVES = 50
+
+
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial dependence of the ridge fit for ie on each scaled feature over
+    a 20-point percentile grid: the mean curve and 50 single-building
+    curves, each centred on its first point.  The model is linear, so a
+    curve moves by coef * (g - g_0) whatever the other features are; the
+    grid comes from exact percentiles of the training rows."""
+    frame = model_frame(spark, data_dir, [MAIN_TARGET])
+    mom = split_moments(frame)
+    train = mom[(MAIN_TARGET, "train")]
+    centre, scale = train.scale()
+    fit = lm.ridge(train, RIDGE_ALPHA, centre, scale)
+    rows = frame.where(F.col("split") == "train")
+    entries = [F.struct(F.lit(f).alias("feature"),
+                        ((F.col(f) - F.lit(float(m))) / F.lit(float(s))).alias("value"))
+               for f, m, s in zip(FEATURES, centre, scale)]
+    long = rows.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    q = exact_percentiles(long, ["feature"], "value", [0.05, 0.95], ["_p5", "_p95"])
+    coefs = spark.createDataFrame([(f, float(w)) for f, w in zip(FEATURES, fit.coef)], "feature string, _w double")
+    ranked = hash_rank(rows.select(ID), ID, str(SPLIT_SEED))
+    curves = (ranked.where(F.col("_pos") < PD_CURVES).select(F.col(ID).cast("string").alias("curve"))
+              .unionByName(spark.createDataFrame([("mean",)], "curve string")))
+    grid = q.join(coefs, "feature").select(
+        "feature", "_w", F.posexplode(F.sequence(F.lit(0), F.lit(PD_POINTS - 1))).alias("_i", "point"),
+        "_p5", "_p95")
+    grid = grid.select("feature", "_w", F.col("point").cast("int"),
+                       (F.col("_p5") + (F.col("_p95") - F.col("_p5")) * F.col("point") / (PD_POINTS - 1)).alias("g"),
+                       "_p5")
+    out = grid.crossJoin(F.broadcast(curves))
+    return out.select("feature", "curve", "point", "g", (F.col("_w") * (F.col("g") - F.col("_p5"))).alias("value"))

@@ -59,3 +59,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it read back
+    with its lineage cut.
+
+    Jobs that scan an expensive intermediate many times (model frames,
+    ranked splits) materialise it once, so that later passes neither
+    recompute the plan nor, after a lost executor, replay it from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
