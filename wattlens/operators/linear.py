@@ -79,14 +79,12 @@ class Moments:
         return self.mean_x().copy(), std
 
 
-def grouped_moments(df: DataFrame, groups: Sequence[str], variables: Sequence[str]) -> dict[tuple, Moments]:
-    """Moments of ``variables`` for every group of ``df``.
-
-    Rows with a NULL in any variable must be filtered beforehand.  Two
-    aggregations: the group means (the shift), then the shifted sums and
-    cross products; both are partial aggregations whose output is a few
-    numbers per group.
-    """
+def moments_frame(df: DataFrame, groups: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Per group: count, shift (first-pass mean), shifted sums and cross
+    products of ``variables`` as columns ``_n``, ``_m{i}``, ``_s{i}``,
+    ``_c{i}_{j}``.  Rows with a NULL in any variable must be filtered
+    beforehand.  Both aggregations are partial (map-side combined) and
+    their output is a few numbers per group."""
     groups = list(groups)
     variables = list(variables)
     k = len(variables)
@@ -97,20 +95,27 @@ def grouped_moments(df: DataFrame, groups: Sequence[str], variables: Sequence[st
     aggs += [F.sum(d[i]).alias(f"_s{i}") for i in range(k)]
     aggs += [F.sum(d[i] * d[j]).alias(f"_c{i}_{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.first(f"_m{i}").alias(f"_m{i}") for i in range(k)]
-    rows = joined.groupBy(*groups).agg(*aggs).collect()
-    out = {}
-    for r in rows:
-        n = float(r["_n"])
-        m = np.array([r[f"_m{i}"] for i in range(k)], dtype=float)
-        s = np.array([r[f"_s{i}"] for i in range(k)], dtype=float)
-        c = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                c[i, j] = c[j, i] = r[f"_c{i}_{j}"]
-        mean = m + s / n
-        scatter = c - np.outer(s, s) / n
-        out[tuple(r[g] for g in groups)] = Moments(n, mean, scatter)
-    return out
+    return joined.groupBy(*groups).agg(*aggs)
+
+
+def moments_from_row(r, k: int) -> Moments:
+    """Moments from one row of ``moments_frame`` (a Row or a mapping)."""
+    n = float(r["_n"])
+    m = np.array([r[f"_m{i}"] for i in range(k)], dtype=float)
+    s = np.array([r[f"_s{i}"] for i in range(k)], dtype=float)
+    c = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            c[i, j] = c[j, i] = r[f"_c{i}_{j}"]
+    return Moments(n, m + s / n, c - np.outer(s, s) / n)
+
+
+def grouped_moments(df: DataFrame, groups: Sequence[str], variables: Sequence[str]) -> dict[tuple, Moments]:
+    """Moments of ``variables`` for every group of ``df``, as a dictionary
+    keyed by the group values (the table is groups x (p + 1)^2 numbers)."""
+    k = len(variables)
+    rows = moments_frame(df, groups, variables).collect()
+    return {tuple(r[g] for g in groups): moments_from_row(r, k) for r in rows}
 
 
 def total(moments: Sequence[Moments]) -> Moments:

@@ -16,6 +16,13 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     vocabularies, moment tables) are broadcast only once their real size is
     known, skewed shuffle partitions are split, and tiny shuffles coalesced.
     """
+    # Python workers import this package by name (pandas UDFs, grouped
+    # fits).  Locally they inherit the environment of the JVM started here;
+    # on a cluster ship the package with --py-files or as an installed wheel.
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root] + [p for p in paths if p])
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
