@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from wattlens.operators import svr
 from wattlens.plans import models
 from wattlens.plans.features import FEATURES
 
@@ -118,3 +119,55 @@ def test_nnls_slopes_are_optimal(spark, small_dir, frame):
     scale = np.abs(xs.T @ y).max()
     assert np.all(grad[w == 0] <= 1e-8 * scale)
     assert np.allclose(grad[w > 0], 0, atol=1e-7 * scale)
+
+
+def test_svr_solver_meets_optimality_conditions(spark):
+    rng = np.random.default_rng(5)
+    # Made-up regression rows: three features, one constant, repeated rows
+    # and a few gross outliers in the label.
+    z = rng.normal(0, 1, (300, 3))
+    z[:, 2] = 0.0
+    z = np.concatenate([z, np.repeat(z[:1], 5, axis=0)])
+    y = 2 * z[:, 0] - z[:, 1] + rng.normal(0, 0.5, len(z))
+    y[:4] += 40
+    rows = spark.createDataFrame([([float(v) for v in zi], float(yi)) for zi, yi in zip(z, y)],
+                                 "_z array<double>, label double")
+    cs = [0.1, 1.0, 10.0]
+    thetas = svr.fit_grid(rows, "_z", "label", 3, cs, np.zeros(4), float(y.std()))
+    for c, theta in zip(cs, thetas):
+        w, b = theta[:-1], theta[-1]
+        r = y - z @ w - b
+        a = np.abs(r) - svr.EPSILON
+        on, out = np.abs(a) <= 1e-5, a > 1e-5
+        fixed = c * np.sign(r) * out
+        lhs = np.vstack([z[on].T, np.ones(on.sum())])
+        rhs = np.concatenate([w - z.T @ fixed, [-fixed.sum()]])
+        beta = np.linalg.lstsq(lhs, rhs, rcond=None)[0]
+        assert np.abs(lhs @ beta - rhs).max() <= 1e-4 * c * len(y)
+        assert (np.abs(beta) <= c * (1 + 1e-3)).all()
+        # No small move lowers the exact objective.
+        best = svr.objective(z, y, w, b, c)
+        for _ in range(50):
+            d = rng.normal(0, 1e-3, 4)
+            d[2] = 0.0
+            assert svr.objective(z, y, w + d[:3], b + d[3], c) >= best - 1e-9 * max(1.0, best)
+
+
+def test_linear_svr_scores_its_own_solution(spark, small_dir, frame):
+    _, train, test, mu, sd = frame
+    got = models.linear_svr(spark, small_dir).orderBy("step").toPandas()
+    assert np.allclose(got.c.to_numpy(), np.logspace(-1, 2, 10))
+    zt = (train[FEATURES].to_numpy() - mu) / sd
+    zq = (test[FEATURES].to_numpy() - mu) / sd
+    y = train.label.to_numpy()
+
+    def evaluate(thetas, delta):
+        v = svr.loss_terms(zt, y, thetas, delta)
+        g, q = thetas.shape
+        return v[:g], v[g:g + g * q].reshape(g, q), v[g + g * q:].reshape(g, q, q)
+
+    start = np.linalg.lstsq(np.column_stack([zt, np.ones(len(zt))]), y, rcond=None)[0]
+    thetas = svr.solve_grid(evaluate, len(FEATURES), models.SVR_C, start, float(y.std()))
+    want = [_r2(test.label.to_numpy(), zq @ t[:-1] + t[-1]) for t in thetas]
+    assert np.allclose(got.test_r2.to_numpy(), want, atol=1e-6)
+    assert got.best.sum() == 1

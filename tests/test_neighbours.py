@@ -1,8 +1,13 @@
 """Grid-blocked nearest neighbours against an all-pairs search."""
 
+import os
+
 import numpy as np
 
-from wattlens.operators.neighbors import knn_2d
+from wattlens.operators.neighbors import knn_2d, knn_blocked
+from wattlens.plans.features import FEATURES
+from wattlens.plans.models import model_frame
+from wattlens.plans.neighbours import knn_regression
 
 
 def test_knn_matches_all_pairs(spark):
@@ -24,3 +29,47 @@ def test_knn_matches_all_pairs(spark):
         order = sorted(range(len(d)), key=lambda j: (d[j], tr_ids[j]))[:3]
         mine = got[got["query"] == qi].sort_values("rank")
         assert list(mine["neighbour"]) == [int(tr_ids[j]) for j in order], qi
+
+
+def test_blocked_search_in_many_dimensions(spark):
+    rng = np.random.default_rng(11)
+    # Made-up 5-dimensional points: correlated features, duplicates (distance
+    # ties broken by id) and a few far rows; blocked on the first two
+    # coordinates, which are an orthonormal projection of all five.
+    base = rng.normal(0, 1, (400, 5)) @ rng.normal(0, 1, (5, 5))
+    pts = np.concatenate([base, np.repeat(base[:1], 4, axis=0), rng.uniform(30, 40, (3, 5))])
+    ids = np.arange(len(pts))
+    is_test = rng.random(len(pts)) < 0.4
+    cols = [f"d{i}" for i in range(5)]
+    schema = "id long, " + ", ".join(f"{c} double" for c in cols)
+
+    def frame(mask):
+        return spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids[mask], pts[mask])], schema)
+
+    got = knn_blocked(frame(~is_test), frame(is_test), 6, key="id", grid=("d0", "d1"), dims=cols,
+                      cell_size=0.05).toPandas()
+    tr_ids, tr_pts = ids[~is_test], pts[~is_test]
+    for qi, q in zip(ids[is_test], pts[is_test]):
+        d = np.sqrt(((tr_pts - q) ** 2).sum(axis=1))
+        order = sorted(range(len(d)), key=lambda j: (d[j], tr_ids[j]))[:6]
+        mine = got[got["query"] == qi].sort_values("rank")
+        assert list(mine["neighbour"]) == [int(tr_ids[j]) for j in order], qi
+
+
+def test_knn_regression_matches_all_pairs(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    got = knn_regression(spark, small).orderBy("k").toPandas()
+    pdf = model_frame(spark, small, ["ie"]).toPandas()
+    train, test = pdf[pdf.split == "train"], pdf[pdf.split == "test"]
+    x = train[FEATURES].to_numpy()
+    mu, sd = x.mean(axis=0), x.std(axis=0)
+    sd[sd == 0] = 1.0
+    zt, zq = (x - mu) / sd, (test[FEATURES].to_numpy() - mu) / sd
+    ids, yt, yq = train.ose_building_id.to_numpy(), train.label.to_numpy(), test.label.to_numpy()
+    dist = np.sqrt(((zq[:, None, :] - zt[None, :, :]) ** 2).sum(-1))
+    order = np.lexsort((np.broadcast_to(ids, dist.shape), dist), axis=1)
+    sst = ((yq - yq.mean()) ** 2).sum()
+    want = [1 - ((yq - yt[order[:, :k]].mean(axis=1)) ** 2).sum() / sst for k in range(1, 18)]
+    assert list(got.k) == list(range(1, 18))
+    assert np.allclose(got.test_r2.to_numpy(), want, rtol=1e-9, atol=1e-12)
+    assert got.best.sum() == 1 and got.loc[got.best, "k"].iloc[0] == 1 + int(np.argmax(want))

@@ -11,6 +11,13 @@ are four times wider, until every point is resolved.  Dense areas resolve
 on the finest level with a handful of candidates; only the sparse
 remainder pays for the coarse levels, so no pair enumeration over the whole
 data takes place.
+
+Points with more than two coordinates are blocked on a two-dimensional
+orthonormal projection of them (the caller supplies the projected columns,
+for instance the two leading principal directions) while distances use
+every coordinate.  A projection never lengthens a distance, so a training
+point outside the block is still farther than the block edge and the same
+test proves the answer exact.
 """
 
 from __future__ import annotations
@@ -51,31 +58,49 @@ def knn_2d(train: DataFrame, test: DataFrame, k: int, key: str = "id", x: str =
     ``train`` and ``test`` carry ``key``, ``x``, ``y`` (non-null); training
     ``payload`` columns are returned with each neighbour.
     """
+    return knn_blocked(train, test, k, key, (x, y), None, payload, cell_size)
+
+
+def knn_blocked(train: DataFrame, test: DataFrame, k: int, key: str = "id", grid: tuple[str, str] = ("x", "y"),
+                dims: list[str] | None = None, payload: list[str] = (), cell_size: float | None = None) -> DataFrame:
+    """Exact k nearest neighbours by Euclidean distance over ``dims``
+    (default: the two ``grid`` columns), blocked on the ``grid`` columns,
+    which must be an orthonormal projection of ``dims``.  Returns (query,
+    rank, neighbour, distance, payload...); distance ties by smaller key.
+    """
     payload = list(payload)
-    size = cell_size or base_cell_size(train, x, y, k)
-    tr = train.select(F.col(key).alias("_nk"), F.col(x).alias("_tx"), F.col(y).alias("_ty"), *payload)
-    pending = materialize(test.select(F.col(key).alias("_qk"), F.col(x).alias("_qx"), F.col(y).alias("_qy")))
+    gx, gy = grid
+    dims = list(dims) if dims else [gx, gy]
+    size = cell_size or base_cell_size(train, gx, gy, k)
+    tr = train.select(F.col(key).alias("_nk"), F.col(gx).alias("_tx"), F.col(gy).alias("_ty"),
+                      *[F.col(d).alias(f"_td{i}") for i, d in enumerate(dims)], *payload)
+    pending = materialize(test.select(F.col(key).alias("_qk"), F.col(gx).alias("_qx"), F.col(gy).alias("_qy"),
+                                      *[F.col(d).alias(f"_qd{i}") for i, d in enumerate(dims)]))
+    tcols = ["_nk", "_tx", "_ty"] + [f"_td{i}" for i in range(len(dims))]
     n_train = tr.count()
     results = []
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    sq = sum((F.pow(F.col(f"_qd{i}") - F.col(f"_td{i}"), 2) for i in range(len(dims))), F.lit(0.0))
+    dist = F.sqrt(sq)
     for level in range(MAX_LEVELS):
         c = size * (LEVEL_FACTOR ** level)
         q = pending.select("*", _cell("_qx", c).alias("_cx"), _cell("_qy", c).alias("_cy"))
         t = tr.select("*", _cell("_tx", c).alias("_bx"), _cell("_ty", c).alias("_by"), F.explode(offsets).alias("_o"))
-        t = t.select("_nk", "_tx", "_ty", *payload, (F.col("_bx") + F.col("_o.dx")).alias("_cx"),
+        t = t.select(*tcols, *payload, (F.col("_bx") + F.col("_o.dx")).alias("_cx"),
                      (F.col("_by") + F.col("_o.dy")).alias("_cy"))
-        pairs = q.join(t, ["_cx", "_cy"])
-        dist = F.sqrt(F.pow(F.col("_qx") - F.col("_tx"), 2) + F.pow(F.col("_qy") - F.col("_ty"), 2))
-        pairs = pairs.select("_qk", "_qx", "_qy", "_cx", "_cy", "_nk", dist.alias("distance"), *payload)
-        w = Window.partitionBy("_qk").orderBy("distance", "_nk")
-        top = materialize(pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
         edge = F.least(F.col("_qx") - (F.col("_cx") - 1) * c, (F.col("_cx") + 2) * c - F.col("_qx"),
                        F.col("_qy") - (F.col("_cy") - 1) * c, (F.col("_cy") + 2) * c - F.col("_qy"))
-        status = top.groupBy("_qk").agg(F.count(F.lit(1)).alias("_m"), F.max("distance").alias("_dk"),
-                                         F.first(edge).alias("_edge"))
-        ok = status.where((F.col("_m") == F.lit(n_train))
-                          | ((F.col("_m") >= k) & (F.col("_dk") < F.col("_edge")))).select("_qk")
+        pairs = q.join(t, ["_cx", "_cy"]).select("_qk", "_nk", dist.alias("distance"), edge.alias("_edge"), *payload)
+        if n_train > k:
+            # Only a neighbour closer than the block edge can be proven: every
+            # training point that close lies inside the block, so a query with
+            # k such candidates has its exact answer among them.
+            pairs = pairs.where(F.col("distance") < F.col("_edge"))
+        w = Window.partitionBy("_qk").orderBy("distance", "_nk")
+        top = materialize(pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+        status = top.groupBy("_qk").agg(F.count(F.lit(1)).alias("_m"))
+        ok = status.where(F.col("_m") == F.lit(min(n_train, k))).select("_qk")
         resolved = top.join(ok, "_qk", "left_semi")
         results.append(resolved.select("_qk", "rank", "_nk", "distance", *payload))
         pending = materialize(pending.join(ok, "_qk", "left_anti"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators import linear as lm
+from wattlens.operators import svr
 from wattlens.operators.order_stats import exact_percentiles, running_rank
 from wattlens.operators.resample import contiguous_folds, hash_rank, hash_split
 from wattlens.operators.tdist import t_two_sided_p
@@ -766,3 +767,30 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
                        "_p5")
     out = grid.crossJoin(F.broadcast(curves))
     return out.select("feature", "curve", "point", "g", (F.col("_w") * (F.col("g") - F.col("_p5"))).alias("value"))
+
+
+# C grid of the linear support vector regression: 10 values evenly spaced
+# in log from 0.1 to 100.
+SVR_C = lm.log_grid(0.1, 100.0, 10)
+
+
+def linear_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epsilon-insensitive linear regression of ie (epsilon 0.1) on the
+    scaled model frame for each C of the grid: test R² and the best C."""
+    frame = model_frame(spark, data_dir, [MAIN_TARGET])
+    mom = split_moments(frame)
+    train, test = mom[(MAIN_TARGET, "train")], mom.get((MAIN_TARGET, "test"))
+    centre, scale = train.scale()
+    z = [(F.col(f) - F.lit(float(c))) / F.lit(float(s)) for f, c, s in zip(FEATURES, centre, scale)]
+    rows = materialize(frame.where(F.col("split") == "train").select(F.array(*z).alias("_z"), "label"))
+    start = lm.ols(train, centre, scale)
+    thetas = svr.fit_grid(rows, "_z", "label", len(FEATURES), SVR_C,
+                          np.concatenate([start.coef, [start.intercept]]), math.sqrt(train.syy() / train.n))
+    scores = []
+    for step, (c, theta) in enumerate(zip(SVR_C, thetas)):
+        fit = lm.Fit(float(theta[-1]), theta[:-1], centre, scale)
+        scores.append((step, float(c), lm.r2(test, fit) if test else None))
+    ranked = [s for s in scores if s[2] is not None]
+    best = min(ranked, key=lambda s: (-s[2], s[1]))[0] if ranked else None
+    return spark.createDataFrame([(s, c, r, s == best) for s, c, r in scores],
+                                 "step int, c double, test_r2 double, best boolean")
