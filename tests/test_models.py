@@ -164,9 +164,7 @@ def test_linear_svr_scores_its_own_solution(spark, small_dir, frame):
     y = train.label.to_numpy()
 
     def evaluate(thetas, delta):
-        v = svr.loss_terms(zt, y, thetas, delta)
-        g, q = thetas.shape
-        return v[:g], v[g:g + g * q].reshape(g, q), v[g + g * q:].reshape(g, q, q)
+        return svr.split_terms(svr.loss_terms(zt, y, thetas, delta), *thetas.shape)
 
     start = np.linalg.lstsq(np.column_stack([zt, np.ones(len(zt))]), y, rcond=None)[0]
     thetas = svr.solve_grid(evaluate, len(FEATURES), models.SVR_C, start, float(y.std()))

@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from wattlens.operators.gram import grouped_vector_sums
+from wattlens.operators.gram import grouped_vector_sums, symmetric
 
 EPSILON = 0.1
 STEPS = np.array([1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001, 0.0])
@@ -56,7 +56,8 @@ def loss_terms(z: np.ndarray, y: np.ndarray, thetas: np.ndarray, delta: float, e
     value, slope, curve = _rounded(np.abs(r) - epsilon, delta)
     loss = value.sum(0)
     grad = -(zb.T @ (np.sign(r) * slope)).T
-    hess = np.stack([zb.T @ (zb * curve[:, [g]]) for g in range(thetas.shape[0])])
+    upper = np.triu_indices(zb.shape[1])
+    hess = np.stack([(zb.T @ (zb * curve[:, [g]]))[upper] for g in range(thetas.shape[0])])
     return np.concatenate([loss, grad.ravel(), hess.ravel()])
 
 
@@ -68,11 +69,17 @@ def _objective_parts(rows: DataFrame, features: str, label: str, thetas: np.ndar
         z = np.vstack(part[features].to_numpy()).astype(float)
         return loss_terms(z, part[label].to_numpy(dtype=float), thetas, delta, epsilon)
 
-    total = grouped_vector_sums(rows, [], [features, label], reduce, g * (1 + q + q * q))[()]
+    return split_terms(grouped_vector_sums(rows, [], [features, label], reduce, g * (1 + q + q * (q + 1) // 2))[()],
+                       g, q)
+
+
+def split_terms(total: np.ndarray, g: int, q: int):
+    """(loss sums, gradients, Hessians) of g parameter rows of length q from
+    the flat vector made by ``loss_terms``."""
     loss = total[:g]
     grad = total[g:g + g * q].reshape(g, q)
-    hess = total[g + g * q:].reshape(g, q, q)
-    return loss, grad, hess
+    halves = total[g + g * q:].reshape(g, -1)
+    return loss, grad, np.stack([symmetric(h, q) for h in halves])
 
 
 def fit_grid(rows: DataFrame, features: str, label: str, p: int, cs, start: np.ndarray, scale_y: float,
