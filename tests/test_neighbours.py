@@ -7,7 +7,7 @@ import numpy as np
 from wattlens.operators.neighbors import knn_2d, knn_blocked
 from wattlens.plans.features import FEATURES
 from wattlens.plans.models import model_frame
-from wattlens.plans.neighbours import knn_regression
+from wattlens.plans.neighbours import knn_class_accuracy, knn_regression
 
 
 def test_knn_matches_all_pairs(spark):
@@ -73,3 +73,29 @@ def test_knn_regression_matches_all_pairs(spark, data_root):
     assert list(got.k) == list(range(1, 18))
     assert np.allclose(got.test_r2.to_numpy(), want, rtol=1e-9, atol=1e-12)
     assert got.best.sum() == 1 and got.loc[got.best, "k"].iloc[0] == 1 + int(np.argmax(want))
+
+
+def test_knn_class_accuracy_matches_all_pairs(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    got = knn_class_accuracy(spark, small).orderBy("k").toPandas()
+    pdf = model_frame(spark, small, ["ie"]).toPandas()
+    train, test = pdf[pdf.split == "train"], pdf[pdf.split == "test"]
+    x = train[FEATURES].to_numpy()
+    mu, sd = x.mean(axis=0), x.std(axis=0)
+    sd[sd == 0] = 1.0
+    zt, zq = (x - mu) / sd, (test[FEATURES].to_numpy() - mu) / sd
+    ids = train.ose_building_id.to_numpy()
+    ct, cq = np.trunc(train.label.to_numpy()).astype(int), np.trunc(test.label.to_numpy()).astype(int)
+    dist = np.sqrt(((zq[:, None, :] - zt[None, :, :]) ** 2).sum(-1))
+    order = np.lexsort((np.broadcast_to(ids, dist.shape), dist), axis=1)[:, :15]
+    for k in range(1, 16):
+        right = 0
+        for qi in range(len(cq)):
+            labels = list(ct[order[qi, :k]])
+            counts = {c: labels.count(c) for c in labels}
+            top = max(counts.values())
+            pred = next(c for c in labels if counts[c] == top)
+            right += int(pred == cq[qi])
+        row = got[got.k == k].iloc[0]
+        assert row.right == right and row.wrong == len(cq) - right, k
+    assert got.best.sum() == 1
