@@ -62,11 +62,15 @@ def knn_2d(train: DataFrame, test: DataFrame, k: int, key: str = "id", x: str =
 
 
 def knn_blocked(train: DataFrame, test: DataFrame, k: int, key: str = "id", grid: tuple[str, str] = ("x", "y"),
-                dims: list[str] | None = None, payload: list[str] = (), cell_size: float | None = None) -> DataFrame:
+                dims: list[str] | None = None, payload: list[str] = (), cell_size: float | None = None,
+                level_factor: int = LEVEL_FACTOR) -> DataFrame:
     """Exact k nearest neighbours by Euclidean distance over ``dims``
     (default: the two ``grid`` columns), blocked on the ``grid`` columns,
     which must be an orthonormal projection of ``dims``.  Returns (query,
     rank, neighbour, distance, payload...); distance ties by smaller key.
+    Cells widen by ``level_factor`` from one level to the next; a smaller
+    factor suits many dimensions, where a projected block collects
+    candidates quickly as it grows.
     """
     payload = list(payload)
     gx, gy = grid
@@ -84,7 +88,7 @@ def knn_blocked(train: DataFrame, test: DataFrame, k: int, key: str = "id", grid
     sq = sum((F.pow(F.col(f"_qd{i}") - F.col(f"_td{i}"), 2) for i in range(len(dims))), F.lit(0.0))
     dist = F.sqrt(sq)
     for level in range(MAX_LEVELS):
-        c = size * (LEVEL_FACTOR ** level)
+        c = size * (level_factor ** level)
         q = pending.select("*", _cell("_qx", c).alias("_cx"), _cell("_qy", c).alias("_cy"))
         t = tr.select("*", _cell("_tx", c).alias("_bx"), _cell("_ty", c).alias("_by"), F.explode(offsets).alias("_o"))
         t = t.select(*tcols, *payload, (F.col("_bx") + F.col("_o.dx")).alias("_cx"),
