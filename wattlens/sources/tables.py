@@ -137,8 +137,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a job result as parquet, optionally partitioned."""
+                mode: str = "errorifexists") -> None:
+    """Write a job result as parquet, optionally partitioned.  By default
+    the write fails when ``path`` already exists: a caller's folder is
+    never replaced without being asked to."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
