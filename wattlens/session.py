@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -44,37 +47,51 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (local runs and tests) a fresh folder is
-    made and registered for this session.
+    Executors write intermediate tables there, so on a cluster it must be
+    set to storage that every machine reaches.  Only a session that runs in
+    one process may leave it unset; it then gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="wattlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def job_folder(spark: SparkSession, kind: str) -> str:
+    """A path for one new folder of a job in the shared folder; its name is never reused."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return it read back
-    with its lineage cut.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and return it read back.
 
     Jobs that scan an expensive intermediate many times (model frames,
-    ranked splits) materialise it once, so that later passes neither
-    recompute the plan nor, after a lost executor, replay it from the source.
+    ranked splits) materialise it once.  Later passes read only the columns
+    they need and never replay the plan, also after an executor is lost.
+    The files are deleted when the Python process ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_folder(spark, "table")
+    df.write.parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    def remove():
+        if spark.sparkContext._jsc is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    atexit.register(remove)
