@@ -58,7 +58,7 @@ class PieceEncoder:
     def _forget(self) -> None:
         self.codes = byte_level_pieces()
         self.ids = np.zeros(0, self.dtype)
-        self.length = np.zeros(0, np.int64)
+        self.start = self.length = np.zeros(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,16 +76,20 @@ class PieceEncoder:
         return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
 
     def _learn(self, pieces: list) -> None:
-        """Add the ids of new pieces, in the order of their codes."""
-        ordinary = [isinstance(p, str) and p != "" and not _WHITE_SPACE.search(p) for p in pieces]
-        encoded, end = [], 0
-        for kind, run in itertools.groupby(ordinary):
-            start, end = end, end + len(list(run))
-            encode = self._encode_joined if kind else self._encode_each
-            encoded += [encode(pieces[i:min(i + 1000, end)]) for i in range(start, end, 1000)]
-        self.ids = np.concatenate([self.ids, *(ids for ids, _ in encoded)])
-        self.length = np.concatenate([self.length, *(n for _, n in encoded)])
-        self.start = np.cumsum(self.length) - self.length
+        """Add the ids of new pieces; the arrays ``start`` and ``length`` find them by code."""
+        ordinary = np.fromiter((isinstance(p, str) and p != "" and not _WHITE_SPACE.search(p) for p in pieces),
+                               bool, len(pieces))
+        start, length = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        encoded, end = [self.ids], len(self.ids)
+        for places, encode in ((np.flatnonzero(ordinary), self._encode_joined),
+                               (np.flatnonzero(~ordinary), self._encode_each)):
+            for block in (places[i:i + 1000] for i in range(0, len(places), 1000)):
+                ids, size = encode([pieces[i] for i in block])
+                length[block], start[block] = size, end + np.cumsum(size) - size
+                encoded.append(ids)
+                end += len(ids)
+        self.ids = np.concatenate(encoded)
+        self.start, self.length = np.concatenate([self.start, start]), np.concatenate([self.length, length])
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all the texts, ``end_id`` after each, and the number of each."""
