@@ -9,24 +9,24 @@ import pyarrow as pa
 from pyarrow import fs
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI or of a plain local path."""
     return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
 
 
 def make_folder(uri: str) -> None:
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     system.create_dir(path, recursive=True)
 
 
 def open_for_write(uri: str) -> pa.NativeFile:
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     return system.open_output_stream(path, compression=None)
 
 
 def read_buffer(uri: str) -> pa.Buffer:
     """The file's bytes: memory-mapped in a mounted folder, else read whole."""
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(path).read_buffer()
     with system.open_input_file(path) as f:
