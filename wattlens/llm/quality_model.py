@@ -28,6 +28,9 @@ ORDER = 5
 #: Share of a language's trusted documents that pass.
 QUANTILE = 0.995
 
+#: Bytes of text whose n-grams are held at a time.
+SLICE_BYTES = 1_500_000
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,7 +62,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     """``gram`` and ``n``: how often each run of ``ORDER`` characters occurs in column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             codes, size = _codes(batch.column("text").to_pylist())
             at = _text_places(size)
             _, first, n = np.unique(_keys(codes)[ORDER][at], return_index=True, return_counts=True)
@@ -195,13 +198,14 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_colum
     spark = docs.sparkSession
     known = trusted.select(F.col(id_column).alias("_id")).where("_id IS NOT NULL").distinct()
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    counts = count_ngrams(texts.join(known, "_id", "left_semi"))
+    # Labels grow with the corpus, so they are never broadcast, also where they are still few.
+    counts = count_ngrams(texts.join(known.hint("merge"), "_id", "left_semi"))
     folder = job_folder(spark, "character-model")
     kneser_ney(counts).write.parquet(folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(folder)
-        for batch in slices(batches, "_text"):
+        for batch in slices(batches, "_text", SLICE_BYTES):
             value = model.perplexities(batch.column("_text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(value, mask=np.isnan(value))], [*columns, "perplexity"])

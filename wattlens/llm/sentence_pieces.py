@@ -182,7 +182,11 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text_column
     return rows.mapInArrow(encode, schema)
 
 
+def piece_model() -> str:
+    """The 32,000-piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(spark.read.parquet(table_path(data_dir, "documents")), model, ["doc_id"])
+    return encode_pieces(spark.read.parquet(table_path(data_dir, "documents")), piece_model(), ["doc_id"])
