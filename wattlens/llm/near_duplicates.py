@@ -183,8 +183,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         """Pairs whose shingle sets are similar enough."""
         for side in ("b", "a"):
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+        return pairs.where(_similar()).select("a", "b")
 
     # First each document is compared with one hub, which joins up most of every large group.
     hubs = outlined(bucketed.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
@@ -195,16 +194,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     joined = connected_components(links)
     placed = bucketed.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(split.select("band"), "band").join(outlines, "id"))
+    placed = materialize(placed.join(split.select("band"), "band"))
     largest = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    placed = placed.join(largest, "band")
-    sides = [placed.select("band", "largest", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "sketch_a", "sketch_b")))
+    placed = placed.join(largest, "band").join(outlines, "id").join(sets.withColumnRenamed("shingles", "set"), "id")
+    sides = [placed.select("band", "largest", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "sketch_a", "sketch_b", "set")))
              for side in ("a", "b")]
     apart = (F.col("component_a") != F.col("component_b")) & (F.col("component_a") != F.col("largest")) & (
         (F.col("component_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
-    pairs = sides[0].join(sides[1].drop("largest"), "band").where(apart & _alike("a", "b")).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    classes = connected_components(links.unionByName(similar(pairs)).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
+    # The join itself decides on similarity, so that it makes a row per link and not per pair.
+    late = sides[0].join(sides[1].drop("largest").withColumnRenamed("band", "other"), (F.col("band") == F.col("other")) & apart & _alike("a", "b") & _similar())
+    late = late.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    classes = connected_components(links.unionByName(late).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return rows.select("id").join(classes, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("component", "id").alias("class_id"))
 
@@ -216,6 +216,12 @@ def _alike(a: str, b: str) -> F.Column:
     return (size(F.least) >= SIMILARITY * size(F.greatest)) & (differ <= SKETCH_MISS)
 
 
+def _similar() -> F.Column:
+    """Whether ``set_a`` and ``set_b`` are similar enough."""
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(table_path(data_dir, "documents")))
