@@ -22,6 +22,7 @@ test proves the answer exact.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from wattlens.session import materialize
 
 LEVEL_FACTOR = 4
-MAX_LEVELS = 24
 
 
 def _cell(c, size):
@@ -87,8 +87,14 @@ def knn_blocked(train: DataFrame, test: DataFrame, k: int, key: str = "id", grid
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     sq = sum((F.pow(F.col(f"_qd{i}") - F.col(f"_td{i}"), 2) for i in range(len(dims))), F.lit(0.0))
     dist = F.sqrt(sq)
-    for level in range(MAX_LEVELS):
-        c = size * (level_factor ** level)
+    extent = max([0.0, *(abs(v) for frame, names in ((tr, ("_tx", "_ty")), (pending, ("_qx", "_qy"))) for v in
+                         frame.agg(*[f(n) for n in names for f in (F.min, F.max)]).first() if v is not None)])
+    c = size / level_factor
+    while not pending.isEmpty():
+        if c > 4 * extent + size:
+            # One block has held every point, so only coordinates without a distance are left.
+            raise ValueError("query and training points need finite coordinates")
+        c *= level_factor
         q = pending.select("*", _cell("_qx", c).alias("_cx"), _cell("_qy", c).alias("_cy"))
         t = tr.select("*", _cell("_tx", c).alias("_bx"), _cell("_ty", c).alias("_by"), F.explode(offsets).alias("_o"))
         t = t.select(*tcols, *payload, (F.col("_bx") + F.col("_o.dx")).alias("_cx"),
@@ -108,9 +114,9 @@ def knn_blocked(train: DataFrame, test: DataFrame, k: int, key: str = "id", grid
         resolved = top.join(ok, "_qk", "left_semi")
         results.append(resolved.select("_qk", "rank", "_nk", "distance", *payload))
         pending = materialize(pending.join(ok, "_qk", "left_anti"))
-        if pending.isEmpty():
-            break
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    if not results:
+        nothing = tr.limit(0).crossJoin(pending.limit(0))
+        return nothing.select(F.col("_qk").alias("query"), F.lit(0).alias("rank"), F.col("_nk").alias("neighbour"),
+                              F.lit(0.0).alias("distance"), *payload)
+    out = functools.reduce(DataFrame.unionByName, results)
     return out.withColumnRenamed("_qk", "query").withColumnRenamed("_nk", "neighbour")

@@ -70,7 +70,7 @@ def running_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     in every order column get consecutive positions in an arbitrary order, so
     pass a unique tie-breaker when exact positions matter.
     """
-    b = buckets or DEFAULT_BUCKETS
+    b = buckets or max(DEFAULT_BUCKETS, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = list(keys)
     base = df
     if not keys:
@@ -84,7 +84,8 @@ def running_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     base = base.withColumn("_kv", key_val)
 
     bounds = base.groupBy(*keys_eff).agg(F.min("_kv").alias("_lo"), F.max("_kv").alias("_hi"))
-    with_bucket = _null_safe_join(base, bounds, keys_eff)
+    # Without groups the bounds are one row.
+    with_bucket = _null_safe_join(base, bounds, keys_eff) if keys else base.crossJoin(F.broadcast(bounds.drop(_ALL)))
     span = F.col("_hi") - F.col("_lo")
     bucket = F.when(span <= 0, F.lit(0)).otherwise(
         F.least(F.lit(b - 1), F.floor((F.col("_kv") - F.col("_lo")) / span * F.lit(b)).cast("int")))

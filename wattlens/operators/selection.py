@@ -21,9 +21,9 @@ def _equals(column: str, value) -> Column:
     if value is None:
         return F.lit(False)
     if isinstance(value, bool):
-        return F.coalesce(c.cast("boolean") == F.lit(value), F.lit(False))
+        return F.coalesce(c.try_cast("boolean") == F.lit(value), F.lit(False))
     if isinstance(value, (int, float)):
-        return F.coalesce(c.cast("double") == F.lit(float(value)), F.lit(False))
+        return F.coalesce(c.try_cast("double") == F.lit(float(value)), F.lit(False))
     return F.coalesce(c.cast("string") == F.lit(str(value)), F.lit(False))
 
 

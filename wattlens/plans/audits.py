@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.functions.columns import audit_ratio
 from wattlens.operators.audits import MEDIAN, RatioAudit, audit_summary, run_audits
 from wattlens.operators.order_stats import running_rank
 from wattlens.operators.uses import slot_area_sum
@@ -29,8 +30,8 @@ def default_audits() -> list[RatioAudit]:
         RatioAudit("use_areas", slot_area_sum(), total_gfa),
         RatioAudit("energy_parts", c("electricity_kbtu") + c("steam_use_kbtu") + c("natural_gas_kbtu"),
                    c("site_energy_use_kbtu")),
-        RatioAudit("site_intensity", F.try_divide(c("site_energy_use_kbtu"), total_gfa), c("site_eui_kbtu_sf")),
-        RatioAudit("ghg_intensity", F.try_divide(c("total_ghg_emissions") * 1000, total_gfa),
+        RatioAudit("site_intensity", audit_ratio(c("site_energy_use_kbtu"), total_gfa), c("site_eui_kbtu_sf")),
+        RatioAudit("ghg_intensity", audit_ratio(c("total_ghg_emissions") * 1000, total_gfa),
                    c("ghg_emissions_intensity")),
     ]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlens.functions.columns import family_label, is_compliant, is_residential, round_half_even
+from wattlens.functions.columns import is_compliant, is_residential, round_half_even
 from wattlens.operators.order_stats import exact_percentiles, null_safe_join
 from wattlens.plans.common import BUILDINGS_SQL, CLEAN_SQL, ID, load_buildings, load_clean
 
@@ -200,12 +200,6 @@ def summary_margins(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("column", F.col("count").cast("long"), "sum", "mean", "median", "std"))
 
 
-def family_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building tagged residential or business."""
-    b = load_buildings(spark, data_dir)
-    return b.select(ID, family_label().alias("family"))
-
-
 # Reference SQL of the jobs above, over views named after the tables.
 CLASS_STATISTICS_SQL = f"""
 SELECT primary_property_type, count(*) AS n,

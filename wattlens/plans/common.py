@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.functions.columns import is_compliant
-from wattlens.sources.tables import (BUILDING_KEY, DROPPED_ON_CLEAN, read_buildings,
+from wattlens.session import table_path
+from wattlens.sources.tables import (BUILDING_KEY, DROPPED_ON_CLEAN, ingest_buildings, read_buildings,
                                      read_deny_ids)
 
 ID = BUILDING_KEY
@@ -41,7 +42,11 @@ def load_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean buildings: kept rows without the constant administrative columns."""
-    tagged = load_tagged(spark, data_dir)
+    # Repeated rows are equal in every column, so the rejected ones can go before repeats are
+    # dropped: the filters reach the scan and only kept rows are shuffled.
+    raw = spark.read.parquet(table_path(data_dir, "buildings")).where(
+        F.col("outlier").isNull() & is_compliant("compliance_status"))
+    tagged = with_reject_reason(ingest_buildings(raw), read_deny_ids(spark, data_dir))
     return tagged.where(F.col("reason").isNull()).drop("reason", *DROPPED_ON_CLEAN)
 
 

@@ -204,9 +204,11 @@ def segment_datasets_of(clean: DataFrame) -> DataFrame:
     with enough rows."""
     bt, pt = F.col("building_type"), F.col("primary_property_type")
     rb, rp = residential_label(bt), residential_label(pt)
+    # Residential labels exist for unknown types too; only the last kind takes those rows.
+    typed = bt.isNotNull() & pt.isNotNull()
     names = F.array(F.lit("all"),
-                    F.concat(F.lit("bt_rp|"), bt, F.lit("|"), rp),
-                    F.concat(F.lit("rb_pt|"), rb, F.lit("|"), pt),
+                    F.when(typed, F.concat(F.lit("bt_rp|"), bt, F.lit("|"), rp)),
+                    F.when(typed, F.concat(F.lit("rb_pt|"), rb, F.lit("|"), pt)),
                     F.concat(F.lit("bt_pt|"), bt, F.lit("|"), pt),
                     F.concat(F.lit("rb_rp|"), rb, F.lit("|"), rp))
     long = clean.select(ID, F.explode(F.filter(names, lambda s: s.isNotNull())).alias("dataset"))
@@ -221,11 +223,6 @@ def segment_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_datasets_of(load_clean(spark, data_dir))
 
 
-def kfold_frame(df: DataFrame, k: int, groups: list[str] = ()) -> DataFrame:
-    """Contiguous folds in id order within groups of a model frame."""
-    return contiguous_folds(df, ID, k, groups)
-
-
 # Reference SQL of the split and fold jobs, over views named after the tables.
 TRAIN_TEST_SPLIT_SQL = f"""
 WITH h AS (SELECT ose_building_id, ('0x' || substr(md5('42:' || ose_building_id::VARCHAR), 1, 15))::BIGINT AS h

@@ -629,9 +629,10 @@ def lasso_lars_cv(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def lasso_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of the BIC-chosen alpha, the 20-fold scaled lasso CV alpha and
-    the least-angle CV alpha."""
-    ic = lasso_information_criteria(spark, data_dir).where("best_bic").select("alpha").first()["alpha"]
+    """Mean of the information-criteria alpha (itself the mean of the AIC and
+    BIC choices), the 20-fold scaled lasso CV alpha and the least-angle CV alpha."""
+    criteria = lasso_information_criteria(spark, data_dir)
+    ic = float(np.mean([criteria.where(best).first()["alpha"] for best in ("best_aic", "best_bic")]))
     cv = lasso_cv(spark, data_dir).where("scaled and best").select("alpha").first()["alpha"]
     lars = lasso_lars_cv(spark, data_dir).where("best").select("alpha").first()["alpha"]
     return spark.createDataFrame([(ic, cv, lars, float(np.mean([ic, cv, lars])))],
