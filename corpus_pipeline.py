@@ -22,8 +22,14 @@ from wattlens.session import materialize, table_path
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send Python tasks a thousand whole documents at a time rather than ten thousand."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in no known language; fill in missing language labels."""
+    small_batches(spark)
     found = predict_language(docs, fit_language_model(docs), docs.columns)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -31,11 +37,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose perplexity no trusted document of their language has."""
+    small_batches(spark)
     return score_quality(docs, trusted_documents(spark, data_dir), docs.columns).where("accepted").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class, and those without an id."""
+    small_batches(spark)
     first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
     kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
@@ -43,12 +51,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is text of benchmark items."""
+    small_batches(spark)
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     return contamination(find_passages(docs, items, docs.columns, slop=0)).where("NOT contaminated").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document."""
+    small_batches(spark)
     return encode_pieces(docs, piece_model(), ["doc_id", "lang", "source"])
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.llm.text_batches import slices
+from wattlens.llm.text_batches import slices, with_text
 from wattlens.session import table_path
 
 #: Hash buckets of the n-grams, and the longest n-gram.
@@ -199,14 +199,14 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str], tex
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            found = [model.predict(t) for t in batch.column("_text").to_pylist()]
+        for batch in slices(batches, text):
+            found = [model.predict(t) for t in batch.column(text).to_pylist()]
             lang, score = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                 [*keep, "lang_pred", "score"])
 
-    rows = docs.select(*keep, F.col(text_column).alias("_text"))
+    rows, text = with_text(docs, keep, text_column)
     schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return rows.mapInArrow(predict, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.llm.shared_files import resolve
-from wattlens.llm.text_batches import slices
+from wattlens.llm.text_batches import slices, with_text
 from wattlens.session import job_folder, materialize, table_path
 
 #: Characters of the longest n-gram.
@@ -29,7 +29,7 @@ ORDER = 5
 QUANTILE = 0.995
 
 #: Bytes of text whose n-grams are held at a time.
-SLICE_BYTES = 1_500_000
+SLICE_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,16 +41,15 @@ def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32), size
 
 
-def _keys(codes: np.ndarray) -> list[np.ndarray]:
+def _keys(codes: np.ndarray) -> Iterator[np.ndarray]:
     """For n from 0 to ``ORDER`` a 64-bit hash of the n characters that end at each place."""
-    keys = [np.zeros(len(codes), np.uint64)]
-    factor = np.uint64(1)
+    key, factor = np.zeros(len(codes), np.uint64), np.uint64(1)
+    yield key
     for n in range(ORDER):
-        key = keys[-1].copy()
+        key = key.copy()
         factor = np.uint64(int(factor) * int(_BASE) % (1 << 64))
         key[n:] += (codes[:len(codes) - n].astype(np.uint64) + np.uint64(1)) * factor
-        keys.append(key)
-    return keys
+        yield key
 
 
 def _text_places(size: np.ndarray) -> np.ndarray:
@@ -65,7 +64,9 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, max_bytes=SLICE_BYTES):
             codes, size = _codes(batch.column("text").to_pylist())
             at = _text_places(size)
-            _, first, n = np.unique(_keys(codes)[ORDER][at], return_index=True, return_counts=True)
+            for key in _keys(codes):  # the last is that of whole n-grams
+                pass
+            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
             grams = codes[at[first][:, None] + np.arange(1 - ORDER, 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.copy().view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["gram", "n"])
@@ -163,7 +164,7 @@ class CharacterModel:
     def perplexities(self, texts: list[str | None]) -> np.ndarray:
         """Perplexity per character of each text, NaN for one without characters."""
         codes, size = _codes(texts)
-        keys, at = _keys(codes), _text_places(size)
+        keys, at = list(_keys(codes)), _text_places(size)
         total, left = np.zeros(len(at)), np.arange(len(at))
         for n in range(ORDER, 0, -1):
             found = self.log_p[n].get(keys[n][at[left]])
@@ -205,13 +206,14 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_colum
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(folder)
-        for batch in slices(batches, "_text", SLICE_BYTES):
-            value = model.perplexities(batch.column("_text").to_pylist())
+        for batch in slices(batches, text, SLICE_BYTES):
+            value = model.perplexities(batch.column(text).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(value, mask=np.isnan(value))], [*columns, "perplexity"])
 
     columns = [*keep, "_id", "_lang"]
-    rows = docs.select(*keep, F.col(id_column).alias("_id"), F.col(language_column).alias("_lang"), F.col(text_column).alias("_text"))
+    named = docs.withColumns({"_id": F.col(id_column), "_lang": F.col(language_column)})
+    rows, text = with_text(named, columns, text_column)
     scored = materialize(rows.mapInArrow(score, rows.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema))
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000))
     learned = scored.select("_id", "_lang", "perplexity").join(known, "_id", "left_semi")

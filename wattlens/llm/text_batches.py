@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -24,6 +26,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start)
 
 
+def with_text(docs: DataFrame, keep: list[str], text_column: str) -> tuple[DataFrame, str]:
+    """The columns ``keep`` with the text, sent to Python once, and the text's name among them."""
+    if text_column in keep:
+        return docs.select(*keep), text_column
+    return docs.select(*keep, F.col(text_column).alias("_text")), "_text"
+
+
 def ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the runs ``starts[i] : starts[i] + lengths[i]``, one after the other."""
     before = np.cumsum(lengths) - lengths
