@@ -23,8 +23,9 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send Python tasks a thousand whole documents at a time rather than ten thousand."""
+    """Send Python tasks at most a thousand whole documents, or about 4 MB of them, at a time."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -110,6 +110,20 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return model
 
 
+def _hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the model with the length and hash of each n-gram in place of its characters."""
+    for batch in batches:
+        grams = batch.column("gram").to_pylist()
+        length = np.fromiter(map(len, grams), np.int64, len(grams))
+        codes = np.frombuffer(("\n" * ORDER + "".join(grams)).encode("utf-32-le"), np.uint32)
+        ends, keys = ORDER + np.cumsum(length), np.zeros(len(grams), np.uint64)
+        for n, key in enumerate(_keys(codes)):
+            keys[length == n] = key[ends[length == n] - 1] if n else 0
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(length.astype(np.int8)), pa.array(keys.view(np.int64)),
+             *(batch.column(c).cast(pa.float32()) for c in ("log_p", "log_backoff"))], ["length", "key", "log_p", "log_backoff"])
+
+
 class HashedValues:
     """An open-addressing table from 64-bit keys to numbers, read and filled many keys at a time."""
 
@@ -150,12 +164,8 @@ class CharacterModel:
     def __init__(self, folder: str):
         system, path = resolve(folder)
         table = ds.dataset(path, format="parquet", filesystem=system, exclude_invalid_files=True).to_table()
-        length = np.fromiter(map(len, grams := table["gram"].to_pylist()), np.int64, len(table))
-        ends, codes = np.cumsum(length), np.frombuffer("".join(grams).encode("utf-32-le"), np.uint32)
-        keys = np.zeros(len(grams), np.uint64)
-        for n, key in enumerate(_keys(codes)):
-            keys[length == n] = key[ends[length == n] - 1] if n else 0
-        log_p, backoff = (table[c].to_numpy() for c in ("log_p", "log_backoff"))
+        length, log_p, backoff = (table[c].to_numpy() for c in ("length", "log_p", "log_backoff"))
+        keys = table["key"].to_numpy().view(np.uint64)
         pick = lambda values, n: (chosen := np.flatnonzero((length == n) & ~np.isnan(values)), HashedValues(keys[chosen], values[chosen]))[1]
         self.log_p = [None, *(pick(log_p, n) for n in range(1, ORDER + 1))]
         self.backoff = [pick(backoff, n) for n in range(ORDER)]
@@ -202,7 +212,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_colum
     # Labels grow with the corpus, so they are never broadcast, also where they are still few.
     counts = count_ngrams(texts.join(known.hint("merge"), "_id", "left_semi"))
     folder = job_folder(spark, "character-model")
-    kneser_ney(counts).write.parquet(folder)
+    kneser_ney(counts).mapInArrow(_hash_grams, "length byte, key long, log_p float, log_backoff float").write.parquet(folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(folder)

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose texts hold about ``max_bytes`` (one row at least)."""
+    """Cut Arrow batches into runs of rows whose texts hold about ``max_bytes`` (one row at least).
+
+    At the end, freed buffers go back to the system: the worker process
+    outlives its task and would hold them through later stages.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -24,6 +28,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in itertools.pairwise(edges):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def with_text(docs: DataFrame, keep: list[str], text_column: str) -> tuple[DataFrame, str]:
