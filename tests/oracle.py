@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["buildings", "deny_ids", "score_runs", "catalog_docs", "selection_specs"]
+TABLES = ["buildings", "buildings_prior", "deny_ids", "score_runs", "catalog_docs", "selection_specs"]
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
@@ -19,7 +19,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
