@@ -6,6 +6,10 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import ast
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -120,3 +124,28 @@ def split_uses(c: str | Column = "list_of_all_property_use_types") -> Column:
 def value_as_text(c: str | Column) -> Column:
     """A value as text; doubles in their shortest exact decimal form."""
     return col_(c).cast("string")
+
+
+FORMULA_NAMES = "xyzabcdefghijklmnopqrstuvw"
+OPERATIONS = {ast.Add: operator.add, ast.Sub: operator.sub, ast.Mult: operator.mul, ast.Div: F.try_divide}
+
+
+def formula_column(text: str, columns: Sequence[str]) -> Column:
+    """The value of a formula of numbers, + - * / and parentheses over
+    ``columns``, which it calls x, y, z, a, b and so on in their order; NULL
+    where it divides by 0."""
+    named = dict(zip(FORMULA_NAMES, columns))
+
+    def build(node: ast.expr) -> Column:
+        match node:
+            case ast.Constant(value=int() | float()):
+                return F.lit(float(node.value))
+            case ast.Name() if node.id in named:
+                return F.col(named[node.id]).cast("double")
+            case ast.UnaryOp(op=ast.USub()):
+                return -build(node.operand)
+            case ast.BinOp() if type(node.op) in OPERATIONS:
+                return OPERATIONS[type(node.op)](build(node.left), build(node.right))
+        raise ValueError(f"not a formula over {', '.join(named)}: {text!r}")
+
+    return build(ast.parse(text.strip(), mode="eval").body)

@@ -258,6 +258,39 @@ def elastic_net(train: Moments, alpha: float, rho: float = 1.0, positive: bool =
     return _finish(train, w, centre, scale, intercept)
 
 
+def elastic_net_many(train: Moments, alphas: np.ndarray, rhos: np.ndarray, max_sweeps: int = 20_000) -> np.ndarray:
+    """Slopes of the elastic net on raw features (free intercept), one row per
+    (alpha, rho) pair.  Coordinate descent moves one slope of all pairs at a
+    time; a pair is finished once the optimality conditions, solved exactly
+    on its support, hold."""
+    gram, rhs = train.sxx() / train.n, train.sxy() / train.n
+    l1, l2 = alphas * rhos, alphas * (1 - rhos)
+    slopes = np.zeros((len(alphas), train.p))
+    left = np.arange(len(alphas))
+    for sweep in range(1, max_sweeps + 1):
+        w = slopes[left]
+        for j in range(train.p):
+            pull = rhs[j] - w @ gram[j] + gram[j, j] * w[:, j]
+            w[:, j] = np.sign(pull) * np.maximum(np.abs(pull) - l1[left], 0) / (gram[j, j] + l2[left])
+        slopes[left] = w
+        if sweep & (sweep - 1) == 0 or sweep % 500 == 0:
+            exact = [_exact_on_support(gram, rhs, l1[i], l2[i], slopes[i], False) for i in left]
+            for i, found in zip(left, exact):
+                if found is not None:
+                    slopes[i] = found
+            left = left[[found is None for found in exact]]
+            if not len(left):
+                return slopes
+    raise RuntimeError(f"{len(left)} of {len(alphas)} elastic nets did not converge in {max_sweeps} sweeps")
+
+
+def r2_many(data: Moments, train: Moments, slopes: np.ndarray) -> np.ndarray:
+    """R² on ``data`` of fits to ``train``, one per row of raw slopes, each with the intercept that suits it."""
+    offset = (data.mean_y() - train.mean_y()) - slopes @ (data.mean_x() - train.mean_x())
+    spread = data.syy() - 2 * slopes @ data.sxy() + np.einsum("ij,jk,ik->i", slopes, data.sxx(), slopes)
+    return 1 - (np.maximum(spread, 0) + data.n * offset ** 2) / data.syy()
+
+
 def nnls(train: Moments, centre=None, scale=None, intercept: bool = True, tol: float = 1e-12) -> Fit:
     """Least squares with non-negative slopes (active-set method on the
     normal equations)."""

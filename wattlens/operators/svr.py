@@ -129,12 +129,12 @@ def solve_grid(evaluate, p: int, cs, start: np.ndarray, scale_y: float, epsilon:
             done[c] = small or iters[c] >= MAX_NEWTON or (not moved and damping[c] > 1e6)
         if done.all():
             if delta <= last:
-                break
+                return theta
             delta /= SHRINK
             done[:] = False
             iters[:] = 0
             damping[:] = 1e-10
-    return theta
+    raise RuntimeError(f"the support vector regression did not converge in {MAX_PASSES} passes")
 
 
 def objective(z: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, c: float, epsilon: float = EPSILON) -> float:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.functions.columns import audit_ratio
+from wattlens.functions.columns import audit_ratio, formula_column
 from wattlens.operators.audits import MEDIAN, RatioAudit, audit_summary, run_audits
 from wattlens.operators.order_stats import running_rank
 from wattlens.operators.uses import slot_area_sum
 from wattlens.plans.common import ID, load_clean
+from wattlens.session import job_folder, materialize
+from wattlens.sources.tables import write_table
 
 c = F.col
 
@@ -68,6 +73,39 @@ def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ID, F.when(~F.col("is_null"), finite).alias("ratio"), status.alias("status"))
 
 
+@dataclass(frozen=True)
+class FormulaAudit:
+    """A relation that should hold: a formula over ``columns``, which it calls
+    x, y, z, a, b and so on in their order, and the column it should match."""
+    name: str
+    columns: tuple[str, ...]
+    formula: str
+    target: str
+
+
+FORMULA_AUDITS = (
+    FormulaAudit("inner_area", ("property_gfa_total", "property_gfa_parking"), "x - y", "property_gfa_buildings"),
+    FormulaAudit("fuel_intensity", ("electricity_kbtu", "steam_use_kbtu", "natural_gas_kbtu", "property_gfa_total"),
+                 "(x + y + z) / a", "site_eui_kbtu_sf"),
+    FormulaAudit("source_normalised", ("source_eui_kbtu_sf", "site_eui_wn_kbtu_sf", "site_eui_kbtu_sf"), "x * y / z",
+                 "source_eui_wn_kbtu_sf"),
+)
+
+
+def formula_audits(spark: SparkSession, data_dir: str, audits: Sequence[FormulaAudit] = FORMULA_AUDITS,
+                   out_path: str | None = None) -> DataFrame:
+    """Per audit: rows checked, rows without a value, the median ratio of
+    formula to target, and the rows more than 0.1 from it.  The flagged rows
+    (audit, building, ratio) are written to ``out_path`` or a new job folder."""
+    ratios = [RatioAudit(a.name, formula_column(a.formula, a.columns), c(a.target), MEDIAN, 0.1) for a in audits]
+    rows = materialize(run_audits(load_clean(spark, data_dir), ratios, ID))
+    write_table(rows.where("flagged").select("audit", ID, c("r").alias("ratio")),
+                out_path or job_folder(spark, "flagged-rows"))
+    names = spark.createDataFrame([(a.name,) for a in audits], "audit string")
+    return (names.join(audit_summary(rows), "audit", "left").fillna(0, ["checked", "nulls", "flagged"])
+            .select("audit", "checked", "nulls", c("centre").alias("median"), "flagged", "share"))
+
+
 def outlier_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings flagged by the site-intensity audit with identity and
     context columns, highest ratio first."""

@@ -40,14 +40,19 @@ def load_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reject_reason(read_buildings(spark, data_dir), read_deny_ids(spark, data_dir))
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean buildings: kept rows without the constant administrative columns."""
+def load_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buildings that stay in the analysis, with all their columns."""
     # Repeated rows are equal in every column, so the rejected ones can go before repeats are
     # dropped: the filters reach the scan and only kept rows are shuffled.
     raw = spark.read.parquet(table_path(data_dir, "buildings")).where(
         F.col("outlier").isNull() & is_compliant("compliance_status"))
     tagged = with_reject_reason(ingest_buildings(raw), read_deny_ids(spark, data_dir))
-    return tagged.where(F.col("reason").isNull()).drop("reason", *DROPPED_ON_CLEAN)
+    return tagged.where(F.col("reason").isNull()).drop("reason")
+
+
+def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean buildings: kept rows without the constant administrative columns."""
+    return load_kept(spark, data_dir).drop(*DROPPED_ON_CLEAN)
 
 
 # Reference SQL (DuckDB dialect) for the building tables registered as views:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattlens.functions.columns import residential_label as residential_col, round_half_even
 from wattlens.plans.common import BUILDINGS_SQL, CLEAN_SQL, ID, load_buildings, load_clean
 from wattlens.plans.labels import strict_residential_rows
+from wattlens.session import job_folder
 from wattlens.sources.tables import write_table
 
 BT = "building_type"
@@ -121,16 +122,14 @@ def multipartition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean buildings segmented by the residential label of their building
-    type, segments ordered by their smallest id.  With ``out_path`` the rows
-    are written partitioned by segment."""
+    type, segments ordered by their smallest id.  The rows are written to
+    ``out_path`` or a new job folder, partitioned by segment."""
     df = load_clean(spark, data_dir).select(ID, residential_col(BT).alias("segment"))
     first = df.groupBy("segment").agg(F.min(ID).alias("_first"))
     w = Window.orderBy("_first")
     order = first.select("segment", (F.row_number().over(w) - 1).cast("int").alias("seg_order"))
     out = df.join(F.broadcast(order), "segment").select(ID, "segment", "seg_order")
-    if out_path:
-        write_table(out, out_path, partition_by=["segment"])
-    return out
+    return write_table(out, out_path or job_folder(spark, "segments"), partition_by=["segment"])
 
 
 def rank_codes(clean: DataFrame, label: str, name: str = "code") -> DataFrame:

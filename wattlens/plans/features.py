@@ -12,6 +12,7 @@ from wattlens.operators.resample import contiguous_folds, hash_rank, hash_split
 from wattlens.operators.uses import allocate_uses
 from wattlens.plans.common import CLEAN_SQL, ID, load_clean
 from wattlens.plans.crosstabs import rank_codes
+from wattlens.session import job_folder
 from wattlens.sources.tables import write_table
 
 FEATURES = ["x", "y", "z", "t", "a_sc", "_a_i", "_a_o"]
@@ -49,15 +50,14 @@ def ml_table_of(clean: DataFrame) -> DataFrame:
 
 
 def build_ml_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The model feature table.  With ``out_dir`` the table is written to
-    ``<out_dir>/features`` and the bid and pid code dictionaries beside it."""
+    """The model feature table, written to ``<out_dir>/features`` (without
+    ``out_dir``, in a new job folder) with the bid and pid code dictionaries
+    beside it."""
+    out_dir = out_dir or job_folder(spark, "feature-table")
     clean = load_clean(spark, data_dir)
-    table = ml_table_of(clean)
-    if out_dir:
-        write_table(table.repartition(ID).sortWithinPartitions(ID), f"{out_dir}/features")
-        write_table(rank_codes(clean, "building_type", "bid"), f"{out_dir}/bid_codes")
-        write_table(rank_codes(clean, "primary_property_type", "pid"), f"{out_dir}/pid_codes")
-    return table
+    write_table(rank_codes(clean, "building_type", "bid"), f"{out_dir}/bid_codes")
+    write_table(rank_codes(clean, "primary_property_type", "pid"), f"{out_dir}/pid_codes")
+    return write_table(ml_table_of(clean).repartition(ID).sortWithinPartitions(ID), f"{out_dir}/features")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,

@@ -24,7 +24,8 @@ from wattlens.operators.resample import contiguous_folds, hash_rank, hash_split
 from wattlens.operators.tdist import t_two_sided_p
 from wattlens.plans.common import ID, load_clean
 from wattlens.plans.features import FEATURES, SPLIT_SEED, TARGETS, TEST_FRACTION, ml_table_of
-from wattlens.session import materialize
+from wattlens.plans.scorelog import ridge_log_rows
+from wattlens.session import job_folder, materialize
 
 VARS = FEATURES + ["label"]
 MAIN_TARGET = "ie"
@@ -413,8 +414,8 @@ def _round3(v):
 
 
 def multi_target_search(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
-    """The ridge grid search for each target; with ``log_path`` one score-log
-    row per target is appended there."""
+    """The ridge grid search for each target; one score-log row per target is
+    appended to ``log_path`` or a new job folder."""
     tr, _, te = _search_inputs(spark, data_dir, TARGETS)
     rows = []
     for t in TARGETS:
@@ -425,14 +426,35 @@ def multi_target_search(spark: SparkSession, data_dir: str, log_path: str | None
         _, best, extra = grid_search_of(folds, te.get((t,)), centre, scale, RIDGE_GRID)
         rows.append((t, best[1], _round3(best[2]), _round3(extra["train_r2"]), _round3(extra["test_r2"])))
     out = spark.createDataFrame(rows, "target string, alpha double, mean_r2 double, train_r2 double, test_r2 double")
-    if log_path:
-        (out.select(F.lit("all").alias("dataset"), "target", F.lit("ridge").alias("method"),
-                    F.create_map(F.lit("alpha"), F.col("alpha").cast("string")).alias("params"),
-                    F.current_timestamp().alias("run_at"), "train_r2", "test_r2")
-         .write.mode("append").parquet(log_path))
+    log = ridge_log_rows(out, "multi_target_search", F.create_map(F.lit("alpha"), F.col("alpha").cast("string")))
+    log.write.mode("append").parquet(log_path or job_folder(spark, "search-log"))
     return out
 
 
+# Elastic-net grid: 100 penalties evenly spaced in log10 from 1e-5 to 1e5, and 99 L1 ratios.
+NET_ALPHAS = np.logspace(-5, 5, 100)
+NET_RATIOS = np.arange(1, 100) / 100
+
+
+def elastic_net_grid_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten-fold R² of the elastic net for ie on raw features, for all 9,900
+    pairs of penalty and L1 ratio, and the test R² of the best pair refitted."""
+    frame = model_frame(spark, data_dir, [MAIN_TARGET])
+    parts = _folds_list(fold_moments(frame.where(F.col("split") == "train"), k), k)
+    test = lm.grouped_moments(frame.where(F.col("split") == "test"), [], VARS).get(())
+    alphas, ratios = (g.ravel() for g in np.meshgrid(NET_ALPHAS, NET_RATIOS, indexing="ij"))
+    train = lm.total(parts)
+    scores = np.stack([lm.r2_many(part, train - part, lm.elastic_net_many(train - part, alphas, ratios))
+                       for part in parts])
+    mean, std = scores.mean(0), scores.std(0)
+    best = int(np.argmax(mean))
+    test_r2 = lm.r2(test, lm.elastic_net(train, float(alphas[best]), float(ratios[best]))) if test else None
+    rows = [(i // len(NET_RATIOS), i % len(NET_RATIOS), float(alphas[i]), float(ratios[i]), float(mean[i]), float(std[i]),
+             i == best, test_r2) for i in range(len(alphas))]
+    return spark.createDataFrame(rows, "alpha_step int, l1_step int, alpha double, l1_ratio double, mean_r2 double, "
+                                       "std_r2 double, best boolean, test_r2 double")
+
+
 def tuned_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search for ie on raw and on scaled features, the winner checked
     again on five folds of the same training rows."""

@@ -118,6 +118,19 @@ def read_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_buildings(spark.read.parquet(table_path(data_dir, "buildings")))
 
 
+def read_building_export(spark: SparkSession, path: str) -> DataFrame:
+    """One typed row per building from its CSV export, a file or a folder of files.
+
+    Columns are found by their names in the header, and a file whose header
+    differs from the others' is an error.  Text is kept as it is, white space
+    and line breaks included; empty fields are NULL.  Fields may hold line
+    breaks, so each file is read by one task: split a large export into files.
+    """
+    raw = (spark.read.option("header", "true").option("enforceSchema", "false").option("multiLine", "true")
+           .option("quote", '"').option("escape", '"').csv(path))
+    return ingest_buildings(raw.select(*[F.nullif(F.col(name), F.lit("")).alias(name) for name, _ in BUILDING_COLUMNS]))
+
+
 def read_deny_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct deny-listed building ids (nulls dropped)."""
     deny = spark.read.parquet(table_path(data_dir, "deny_ids"))
@@ -137,14 +150,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write a job result as parquet, optionally partitioned.  By default
-    the write fails when ``path`` already exists: a caller's folder is
-    never replaced without being asked to."""
+                mode: str = "errorifexists") -> DataFrame:
+    """Write a job result as parquet, optionally partitioned, and return it
+    read back.  By default the write fails when ``path`` already exists: a
+    caller's folder is never replaced without being asked to."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
