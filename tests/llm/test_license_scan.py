@@ -26,7 +26,18 @@ def test_edited_text_and_odd_rows(spark):
     assert found == [(0, {"MIT"}), (1, set()), (2, set()), (3, set()), (4, {"MIT"}), (5, set()), (6, {"MIT"}), (6, {"MIT"})]
     assert scan_licenses(docs.limit(0), ["doc_id"]).count() == 0
     with pytest.raises(ValueError):
-        scan_licenses(docs, ["doc_id"], [("X", "too short")])
+        scan_licenses(docs, ["doc_id"], [("X", "?!")])
+
+
+def test_short_notices(spark):
+    texts = ["Copyright 2020 Someone. All rights reserved.", "ALL RIGHTS RESERVED", "all rights are reserved", "rights reserved",
+             "All rights reserved. Released under the MIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[(x.license, x.start, x.end) for x in r.licenses] for r in scan_licenses(docs, ["doc_id"]).orderBy("doc_id").collect()]
+    notice = "LicenseRef-All-Rights-Reserved"
+    assert found == [[(notice, 3, 6)], [(notice, 0, 3)], [], [], [(notice, 0, 3), ("MIT", 3, 8)]]
+    own = scan_licenses(docs, ["doc_id"], [("X", "reserved"), ("Y", "rights reserved")]).orderBy("doc_id").collect()
+    assert [{x.license for x in r.licenses} for r in own] == [{"X", "Y"}, {"X", "Y"}, {"X"}, {"X", "Y"}, {"X", "Y"}]
 
 
 def test_bands_hold_the_promised_miss():
@@ -36,7 +47,7 @@ def test_bands_hold_the_promised_miss():
 
 def test_job_on_documents(spark, sf_dir):
     patterns = {"Apache-2.0": "under the Apache License", "MIT": "under the MIT License", "GPL-3.0": "GNU General Public License, version 3",
-                "CC-BY-NC-4.0": "under CC BY-NC 4.0"}
+                "CC-BY-NC-4.0": "under CC BY-NC 4.0", "LicenseRef-All-Rights-Reserved": "All rights reserved"}
     texts = dict(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect())
     found = document_licenses(spark, sf_dir).collect()
     assert len(found) == len(texts) and any(r.license_ids for r in found)

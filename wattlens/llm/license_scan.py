@@ -5,6 +5,8 @@ collide with those of a license template is a candidate, and the share of
 the template's five-word shingles that the window holds decides.  Windows are
 at most four times as long as the templates they serve, which bounds the
 similarity of a true match from below, and so the number of bands needed.
+A notice of fewer than five words is a single shingle of its own length, which
+is looked up directly.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SHINGLE, CONTAINMENT = 5, 0.8
 #: Chance that a true match collides in no band.
 MISS = 1e-6
 
-#: Notices and texts by SPDX identifier, each of five words or more.
+#: Notices and texts by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -53,6 +55,7 @@ TEMPLATES = [
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
 
@@ -67,10 +70,16 @@ class Templates:
     def __init__(self, templates: list[tuple[str, str]]):
         self.vocabulary: dict[bytes, int] = {}
         self.names, self.shingles = [], []
+        #: Words of a short template -> its shingle -> licenses.
+        self.short: dict[int, dict[int, set[str]]] = {}
         for name, text in templates:
             terms = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
+            if not terms:
+                raise ValueError(f"a template needs words: {text!r}")
             if len(terms) < SHINGLE:
-                raise ValueError(f"a template needs {SHINGLE} words: {text!r}")
+                shingle = int(self.hashes(np.array(terms), len(terms))[1][0])
+                self.short.setdefault(len(terms), {}).setdefault(shingle, set()).add(name)
+                continue
             self.names.append(name)
             self.shingles.append(np.unique(self.hashes(np.array(terms))[1]))
         # The least similarity of a match: the window is four times as long and misses part of the template.
@@ -85,14 +94,14 @@ class Templates:
         self.known = {half: np.unique([v for _, v in table]) for half, table in self.bands.items()}
 
     @staticmethod
-    def hashes(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where five template words stand in a row, and a 64-bit hash of each such shingle."""
-        if len(terms) < SHINGLE:
+    def hashes(terms: np.ndarray, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``width`` template words stand in a row, and a 64-bit hash of each such shingle."""
+        if len(terms) < width:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        runs = np.lib.stride_tricks.sliding_window_view(terms, SHINGLE)
+        runs = np.lib.stride_tricks.sliding_window_view(terms, width)
         at = np.flatnonzero(runs.min(1) >= 0)
         mixed = np.zeros(len(at), np.uint64)
-        for i in range(SHINGLE):
+        for i in range(width):
             mixed = (mixed ^ runs[at, i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
         return at, mixed
@@ -105,6 +114,19 @@ class Templates:
         """(license, first word, end word, containment) of each place that holds a template."""
         words = words_of(text)
         terms = np.fromiter(map(self.vocabulary.get, words, itertools.repeat(-1)), np.int64, len(words))
+        return _joined(self._short_places(terms) + self._long_places(terms))
+
+    def _short_places(self, terms: np.ndarray) -> list[tuple[str, int, int, float]]:
+        """Places of the templates that are one shingle."""
+        found = []
+        for width, known in self.short.items():
+            at, shingles = self.hashes(terms, width)
+            for i in np.flatnonzero(np.isin(shingles, np.array(list(known), np.uint64))).tolist():
+                found += [(name, int(at[i]), int(at[i]) + width, 1.0) for name in known[int(shingles[i])]]
+        return found
+
+    def _long_places(self, terms: np.ndarray) -> list[tuple[str, int, int, float]]:
+        """Places of the templates of five words or more."""
         at, shingles = self.hashes(terms)
         if not len(at):
             return []
@@ -126,19 +148,24 @@ class Templates:
                 if share >= CONTAINMENT:
                     places = at[start[w]:ends[w]][held]
                     found.append((self.names[t], int(places[0]), int(places[-1]) + SHINGLE, share))
-        return _merged(found)
+        return _fullest(_joined(found))
 
 
-def _merged(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
-    """Overlapping places of the same license as one; where licenses overlap, the fullest match counts."""
+def _joined(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Overlapping places of the same license as one."""
     out: list[tuple[str, int, int, float]] = []
     for name, start, end, share in sorted(found):
         if out and out[-1][0] == name and start < out[-1][2]:
             _, first, last, best = out.pop()
             start, end, share = first, max(last, end), max(best, share)
         out.append((name, start, end, share))
+    return out
+
+
+def _fullest(found: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Where licenses overlap, the fullest match."""
     # Versions of a license differ in a word, so a text that holds one holds most of the other.
-    by_start, kept, open_ = sorted(out, key=lambda f: f[1]), [], []
+    by_start, kept, open_ = sorted(found, key=lambda f: f[1]), [], []
     for place in by_start:
         open_ = [o for o in open_ if o[2] > place[1]]
         for other in open_:
