@@ -53,6 +53,16 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_passages_repeated_once_and_a_thousand_times(spark):
+    rng = random.Random(5)
+    rows = []
+    for pair in range(16):
+        own, passage = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (200, 100))
+        rows += [(2 * pair, f"{own} {passage}"), (2 * pair + 1, own + f" {passage}" * 1000)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_registers_estimate_probability_jaccard():
     ids = np.arange(1, 901, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     agree, exact = [], 300 / 900

@@ -5,7 +5,10 @@ occur.  Every shingle sends points of a Poisson process, at a rate of its
 weight, to random registers, and a register keeps the shingle whose point
 comes first.  Points later than the slowest register are never drawn.  Two
 documents agree in a register with their probability Jaccard similarity.
-Bands of registers propose pairs, and the shingles themselves decide.
+A second signature gives every distinct shingle the same weight, so that
+agreement equals the similarity of the plain sets however often a passage is
+repeated.  Bands of registers of both propose pairs, and the shingles
+themselves decide.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from wattlens.session import materialize, table_path
 #: Words of a shingle, and the least Jaccard similarity of near duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
 
-#: A pair at the least similarity shares no band with a chance of (1 - 0.8**5)**30, about 7e-6.
+#: A pair at the least similarity shares no band of equal weights with a chance of (1 - 0.8**5)**30, about 7e-6.
 BANDS, ROWS = 30, 5
 REGISTERS = BANDS * ROWS
 
@@ -95,17 +98,26 @@ def signatures(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return winner.reshape(-1, REGISTERS)
 
 
+def _bands(winner: np.ndarray) -> np.ndarray:
+    """A key for each band of each signature."""
+    return _mix((winner.reshape(-1, BANDS, ROWS) * _powers(_FACTOR, ROWS)[1:]).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band keys, number of shingles and a sketch of one bit per register for each text."""
-    powers = _powers(_FACTOR, ROWS)[1:]
     for batch in slices(batches, max_bytes=2_000_000):
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
-        winner = signatures(sets)
-        bands = _mix((winner.reshape(-1, BANDS, ROWS) * powers).sum(2) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        winner = signatures([(s, np.ones_like(n)) for s, n in sets])
+        plain = _bands(winner)
+        weighted = plain.copy()
+        # Without repeated shingles both signatures are the same.
+        repeats = [i for i, (_, n) in enumerate(sets) if len(n) and n.max() > 1]
+        weighted[repeats] = _bands(signatures([sets[i] for i in repeats]))
         size = np.fromiter((len(s) for s, _ in sets), np.int64, len(sets))
         bits = np.packbits((winner[:, :SKETCH_BITS] & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-        filled = np.where(size > 0, BANDS, 0)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(filled)]), pa.int32()), pa.array(bands[size > 0].ravel()))
+        bands = np.hstack([plain, weighted])
+        filled = np.hstack([np.ones_like(plain, bool), weighted != plain]) & (size > 0)[:, None]
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(filled.sum(1))]), pa.int32()), pa.array(bands[filled]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("digest"), pa.array(size), lists, pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())],
             ["id", "digest", "size", "bands", "sketch_a", "sketch_b"])
