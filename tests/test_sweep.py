@@ -53,3 +53,17 @@ def test_sweep_scores_match_numpy_fits(spark, data_root):
             checked += 1
     assert checked > 50
     assert set(got.method) == {"ols", "ridge"} and got.seed.eq(3).all()
+
+
+def test_sweep_runs_all_seeds_by_default(spark, data_root, monkeypatch):
+    seen = []
+
+    def batch(rows, seeds, test_sizes):
+        seen.extend(seeds)
+        return spark.createDataFrame([(s, "all", "energy", "ols", s, 0.2, s / 100) for s in seeds],
+                                     "run_id long, dataset string, target string, method string, seed int, test_size double, test_score double")
+
+    monkeypatch.setattr(sweep, "sweep_batch", batch)
+    best = sweep.segment_sweep(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert seen == list(range(43))
+    assert {r.seed for r in best} == {40, 41, 42}
