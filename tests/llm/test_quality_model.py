@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattlens.llm.quality_model import ORDER, document_quality, score_quality
 
@@ -67,3 +68,12 @@ def test_job_tells_labelled_quality_apart(spark, data_root):
     share = {r.quality: r.share for r in document_quality(spark, f"{data_root}/sf0.1").join(labels, "doc_id").selectExpr(
         "quality", "CAST(accepted AS INT) AS a").groupBy("quality").agg({"a": "avg"}).withColumnRenamed("avg(a)", "share").collect()}
     assert share[1] > 0.97 and share[0] < 0.3
+
+
+def test_clean_documents_kept_out_of_training_pass(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    good = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality = 1 AND toxic = 0")
+    kept_out = good.where("pmod(hash(doc_id), 5) = 0")
+    found = score_quality(docs, good.join(kept_out, "doc_id", "left_anti"), ["doc_id", "lang"]).join(kept_out, "doc_id")
+    share = {r.lang: r.share for r in found.rollup("lang").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert share[None] > 0.98 and min(share.values()) > 0.93

@@ -4,7 +4,7 @@ The model predicts each character from the four before it.  Counts,
 continuation counts and back-off weights are aggregated and joined as tables
 keyed by n-gram.  Tasks then look up the n-grams of whole documents in the
 finished tables, and a document passes if its perplexity is one that trusted
-documents of its language have.
+documents of its language have under a model that was not trained on them.
 """
 
 from __future__ import annotations
@@ -18,20 +18,24 @@ import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.llm.shared_files import resolve
+from wattlens.llm.shared_files import make_folder, resolve
 from wattlens.llm.text_batches import slices, with_text
 from wattlens.session import job_folder, materialize, table_path
 
 #: Characters of the longest n-gram.
 ORDER = 5
 
-#: Share of a language's trusted documents that pass.
+#: Share of a language's trusted documents that pass without the model having learned from them.
 QUANTILE = 0.995
 
+#: Parts of the trusted text, each scored by a model of the others.  The model of all parts has this number.
+FOLDS = 5
+
 #: Bytes of text whose n-grams are held at a time.
 SLICE_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_MODEL = pa.schema({"length": pa.int8(), "key": pa.int64(), "log_p": pa.float32(), "log_backoff": pa.float32()})
 
 
 def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,54 +62,66 @@ def _text_places(size: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each run of ``ORDER`` characters occurs in column ``text``."""
+    """``left_out``, ``gram`` and ``n``: how often each run of ``ORDER`` characters occurs in column
+    ``text`` outside the fold ``left_out``; none is left out where that is ``FOLDS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=SLICE_BYTES):
             codes, size = _codes(batch.column("text").to_pylist())
-            at = _text_places(size)
+            at, fold = _text_places(size), np.repeat(batch.column("fold").to_numpy(), size)
             for key in _keys(codes):  # the last is that of whole n-grams
                 pass
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
+            # The fold takes part in the hash like one more character.
+            key = key[at] + fold.astype(np.uint64) * np.uint64(pow(int(_BASE), ORDER + 1, 1 << 64))
+            _, first, n = np.unique(key, return_index=True, return_counts=True)
             grams = codes[at[first][:, None] + np.arange(1 - ORDER, 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.copy().view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["gram", "n"])
+                [pa.array(fold[first]), pa.array(grams.copy().view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["fold", "gram", "n"])
+
+    parts = [F.sum(F.when(F.col("fold") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(FOLDS)]
+    counted = texts.select("text", "fold").mapInArrow(count, "fold long, gram string, n long").groupBy("gram").agg(F.sum("n").alias("all"), *parts)
+    others = F.array(*(F.col("all") - F.col(f"n{i}") for i in range(FOLDS)), "all")
+    return counted.select("gram", F.posexplode(others).alias("left_out", "n")).where("n > 0")
+
 
-    return texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _discounts(seen: dict[int, int]) -> list[float]:
+    """What is taken off counts of one, two and more, from how many n-grams have each count up to four."""
+    n1, n2, n3, n4 = (seen.get(i, 0) or 1 for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    return [min(max(c - (c + 1) * y * b / a, 0.1), c - 0.1) for c, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney model of ``count_ngrams``.
+    """Interpolated modified Kneser-Ney models of ``count_ngrams``, one for each ``left_out``.
 
-    Rows are ``gram``, ``log_p`` (of its last character after the others) and
-    ``log_backoff`` (the weight of the shorter context where nothing longer
-    than ``gram`` was seen before a character); either may be null.
+    Rows are ``left_out``, ``gram``, ``log_p`` (of its last character after the
+    others) and ``log_backoff`` (the weight of the shorter context where nothing
+    longer than ``gram`` was seen before a character); either may be null.
     """
     orders = [materialize(counts)]
     for _ in range(ORDER - 1):
         # Shorter n-grams count by how many different characters precede them.
-        orders.append(materialize(orders[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))))
-    characters = orders[-1].count()
+        orders.append(materialize(orders[-1].groupBy("left_out", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))))
+    characters = {r["left_out"]: r["count"] for r in orders[-1].groupBy("left_out").count().collect()}  # a row per model
+    each = lambda value: F.array(*(value(i) for i in range(FOLDS + 1)))[F.col("left_out")]
     lower = None
     model = None
     for order in reversed(orders):
-        seen = {r["n"]: r["count"] for r in order.where("n <= 4").groupBy("n").count().collect()}  # four rows
-        n1, n2, n3, n4 = (seen.get(i, 0) or 1 for i in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        d1, d2, d3 = (min(max(c - (c + 1) * y * b / a, 0.1), c - 0.1) for c, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-        discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        rows = order.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)")).withColumn("discount", discount)
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff"))
-        rows = rows.join(contexts, "context")
+        seen = {(r["left_out"], r["n"]): r["count"] for r in order.where("n <= 4").groupBy("left_out", "n").count().collect()}  # four rows per model
+        discounts = each(lambda i: F.array(*map(F.lit, _discounts({n: seen.get((i, n), 0) for n in range(1, 5)}))))
+        rows = order.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)")).withColumn(
+            "discount", discounts[F.least(F.col("n"), F.lit(3)).cast("int") - 1])
+        contexts = rows.groupBy("left_out", "context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff"))
+        rows = rows.join(contexts, ["left_out", "context"])
         if lower is None:
-            shorter = F.lit(1 / (characters + 1))
+            shorter = each(lambda i: F.lit(1 / (characters.get(i, 0) + 1)))
         else:
-            rows = rows.join(lower.select(F.col("gram").alias("ending"), F.col("p").alias("shorter")),
-                             F.expr("substring(gram, 2)") == F.col("ending"))
+            rows = rows.withColumn("ending", F.expr("substring(gram, 2)")).join(
+                lower.select("left_out", F.col("gram").alias("ending"), F.col("p").alias("shorter")), ["left_out", "ending"])
             shorter = F.col("shorter")
-        lower = materialize(rows.select("gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * shorter).alias("p")))
-        both = lower.select("gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_backoff")).unionByName(
-            contexts.select(F.col("context").alias("gram"), F.lit(None).cast("double").alias("log_p"), F.log("backoff").alias("log_backoff")))
+        lower = materialize(rows.select("left_out", "gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * shorter).alias("p")))
+        both = lower.select("left_out", "gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_backoff")).unionByName(
+            contexts.select("left_out", F.col("context").alias("gram"), F.lit(None).cast("double").alias("log_p"), F.log("backoff").alias("log_backoff")))
         model = both if model is None else model.unionByName(both)
     return model
 
@@ -120,8 +136,8 @@ def _hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, key in enumerate(_keys(codes)):
             keys[length == n] = key[ends[length == n] - 1] if n else 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(length.astype(np.int8)), pa.array(keys.view(np.int64)),
-             *(batch.column(c).cast(pa.float32()) for c in ("log_p", "log_backoff"))], ["length", "key", "log_p", "log_backoff"])
+            [batch.column("left_out"), pa.array(length.astype(np.int8)), pa.array(keys.view(np.int64)),
+             *(batch.column(c).cast(pa.float32()) for c in ("log_p", "log_backoff"))], ["left_out", "length", "key", "log_p", "log_backoff"])
 
 
 class HashedValues:
@@ -163,7 +179,7 @@ class CharacterModel:
 
     def __init__(self, folder: str):
         system, path = resolve(folder)
-        table = ds.dataset(path, format="parquet", filesystem=system, exclude_invalid_files=True).to_table()
+        table = ds.dataset(path, _MODEL, format="parquet", filesystem=system, exclude_invalid_files=True).to_table()
         length, log_p, backoff = (table[c].to_numpy() for c in ("length", "log_p", "log_backoff"))
         keys = table["key"].to_numpy().view(np.uint64)
         pick = lambda values, n: (chosen := np.flatnonzero((length == n) & ~np.isnan(values)), HashedValues(keys[chosen], values[chosen]))[1]
@@ -202,36 +218,51 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_colum
 
     ``trusted`` lists the ids of the documents to learn from.  A document is
     accepted if its perplexity is at most the ``quantile`` of the trusted
-    documents of its language; one of a language without trusted documents
-    is held to the quantile over all.  Null and empty texts have no
-    perplexity and are not accepted.  Without any trusted text all others are.
+    documents of its language, each scored by a model of the folds it is not
+    in; one of a language without such scores is held to the quantile over
+    all.  Null and empty texts have no perplexity and are not accepted.  With
+    trusted text in one fold at most there is no limit, and all others are.
     """
     spark = docs.sparkSession
     known = trusted.select(F.col(id_column).alias("_id")).where("_id IS NOT NULL").distinct()
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
+    # Copies of a text share its fold: no model is asked about a text that it has seen.
+    fold = F.pmod(F.xxhash64(text_column), F.lit(FOLDS))
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"), fold.alias("fold"))
     # Labels grow with the corpus, so they are never broadcast, also where they are still few.
     counts = count_ngrams(texts.join(known.hint("merge"), "_id", "left_semi"))
     folder = job_folder(spark, "character-model")
-    kneser_ney(counts).mapInArrow(_hash_grams, "length byte, key long, log_p float, log_backoff float").write.parquet(folder)
+    kneser_ney(counts).mapInArrow(_hash_grams, "left_out int, length byte, key long, log_p float, log_backoff float").write.partitionBy(
+        "left_out").parquet(folder)
+    models = {r["left_out"] for r in spark.read.schema("left_out int").parquet(folder).distinct().collect()}
+    make_folder(f"{folder}/left_out={FOLDS}")  # there is none yet without trusted text
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(folder)
-        for batch in slices(batches, text, SLICE_BYTES):
-            value = model.perplexities(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(value, mask=np.isnan(value))], [*columns, "perplexity"])
+    def scored_by(left_out: int, rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
+        """The columns with the ``perplexity`` of each text under one of the models."""
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = _model(f"{folder}/left_out={left_out}")
+            for batch in slices(batches, text, SLICE_BYTES):
+                value = model.perplexities(batch.column(text).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in columns), pa.array(value, mask=np.isnan(value))], [*columns, "perplexity"])
+
+        return rows.mapInArrow(score, rows.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema)
 
     columns = [*keep, "_id", "_lang"]
     named = docs.withColumns({"_id": F.col(id_column), "_lang": F.col(language_column)})
-    rows, text = with_text(named, columns, text_column)
-    scored = materialize(rows.mapInArrow(score, rows.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema))
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000))
-    learned = scored.select("_id", "_lang", "perplexity").join(known, "_id", "left_semi")
-    limits = {r["_lang"]: r["limit"] for r in learned.rollup("_lang").agg(limit.alias("limit"), F.grouping("_lang").alias("all"))
-              .orderBy("all").collect()}  # one row per language; the total replaces that of null
-    overall = limits.pop(None, None)
+    scored = materialize(scored_by(FOLDS, *with_text(named, columns, text_column), columns))
+    limits, overall = {}, float("inf")
+    if models - {FOLDS}:
+        unseen = [scored_by(i, named.where(fold == i).select("_id", "_lang", F.col(text_column).alias("_text")), "_text", ["_id", "_lang"])
+                  for i in sorted(models - {FOLDS})]
+        learned = functools.reduce(DataFrame.unionByName, unseen).join(known, "_id", "left_semi")
+        limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000))
+        limits = {r["_lang"]: r["limit"] for r in learned.rollup("_lang").agg(limit.alias("limit"), F.grouping("_lang").alias("all"))
+                  .orderBy("all").collect()}  # one row per language; the total replaces that of null
+        overall = limits.pop(None, None)
+        overall = float("inf") if overall is None else overall
     own = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("_lang")] if limits else F.lit(None)
-    passes = F.col("perplexity") <= F.coalesce(own, F.lit(float("inf") if overall is None else overall))
+    passes = F.col("perplexity") <= F.coalesce(own, F.lit(overall))
     return scored.select(*keep, "perplexity", F.coalesce(passes, F.lit(False)).alias("accepted"))
 
 
