@@ -1,14 +1,17 @@
-"""The segment sweep against per-configuration numpy fits."""
+"""The sweeps against numpy fits of each configuration."""
 
 import hashlib
 import math
 import os
 
 import numpy as np
+import pytest
 
+from wattlens.operators import linear as lm
+from wattlens.operators.nested_splits import least_squares, score_splits
 from wattlens.plans import sweep
 from wattlens.plans.common import ID, load_clean
-from wattlens.plans.features import FEATURES, ml_table_of, segment_datasets_of
+from wattlens.plans.features import FEATURES, TARGETS, building_features, ml_table_of, segment_datasets_of
 from wattlens.plans.models import long_frame
 
 
@@ -21,49 +24,120 @@ def _r2(y, p):
     return None if sst <= 0 else 1 - ((y - p) ** 2).sum() / sst
 
 
-def test_sweep_scores_match_numpy_fits(spark, data_root):
-    clean = load_clean(spark, os.path.join(data_root, "sf0.001"))
-    rows = long_frame(ml_table_of(clean)).join(segment_datasets_of(clean), ID)
+def _split(group, seed, size):
+    """Test and training rows of a pandas group."""
+    group = group.assign(_h=[_hash(seed, i) for i in group[ID]]).sort_values(["_h", ID]).reset_index(drop=True)
+    n_test = math.ceil(len(group) * size)
+    return group.iloc[:n_test], group.iloc[n_test:]
+
+
+@pytest.fixture(scope="module")
+def clean(spark, data_root):
+    return load_clean(spark, os.path.join(data_root, "sf0.001")).cache()
+
+
+@pytest.fixture(scope="module")
+def segments(clean):
+    rows = building_features(clean).join(segment_datasets_of(clean), ID).cache()
+    return rows, sweep.dataset_info(rows).cache()
+
+
+def test_sweep_scores_match_numpy_fits(clean, segments):
     sizes = [0.3, 0.75]
-    got = sweep.sweep_batch(rows, [3], sizes).where("method in ('ols', 'ridge')").toPandas()
-    pdf = rows.toPandas()
+    got = sweep.segment_scores(*segments, [3], sizes).toPandas()
+    assert set(got.method) == set(sweep.METHODS) and got.seed.eq(3).all()
+    scores = {(r.dataset, r.target, r.test_size, r.method): r.test_score for r in got.itertuples()}
+    pdf = long_frame(ml_table_of(clean)).join(segment_datasets_of(clean), ID).toPandas()
     checked = 0
     for (dataset, target), grp in pdf.groupby(["dataset", "target"]):
-        grp = grp.assign(_h=[_hash(3, i) for i in grp[ID]]).sort_values(["_h", ID]).reset_index(drop=True)
         for size in sizes:
-            n_test = math.ceil(len(grp) * size)
-            test, train = grp.iloc[:n_test], grp.iloc[n_test:]
+            test, train = _split(grp, 3, size)
             if len(train) <= 1:
                 continue
             x = train[FEATURES].to_numpy()
             mu, sd = x.mean(axis=0), x.std(axis=0)
-            sd[sd == 0] = 1.0
+            sd[sd < 1e-12] = 1.0
             z, zt = (x - mu) / sd, (test[FEATURES].to_numpy() - mu) / sd
             y = train.label.to_numpy()
-            zc, yc = z - z.mean(axis=0), y - y.mean()
-            w = np.linalg.solve(zc.T @ zc + np.eye(len(FEATURES)), zc.T @ yc)
-            want = _r2(test.label.to_numpy(), y.mean() - z.mean(axis=0) @ w + zt @ w)
-            row = got[(got.dataset == dataset) & (got.target == target) & (got.test_size == size)
-                      & (got.method == "ridge")]
-            assert len(row) == 1, (dataset, target, size)
-            if want is None:
-                assert row.test_score.isna().all()
-            else:
-                assert abs(row.test_score.iloc[0] - want) <= 5e-4 + 1e-9, (dataset, target, size)
+            slopes = {"dummy_mean": np.zeros(len(FEATURES)), "ols": np.linalg.lstsq(z, y - y.mean(), rcond=1e-7)[0],
+                      "ridge": np.linalg.solve(z.T @ z + np.eye(len(FEATURES)), z.T @ (y - y.mean()))}
+            for method, w in slopes.items():
+                want, score = _r2(test.label.to_numpy(), y.mean() + zt @ w), scores[dataset, target, size, method]
+                if want is None:
+                    assert np.isnan(score)
+                else:
+                    assert score == pytest.approx(want, abs=5e-4 + 1e-9, rel=1e-6), (dataset, target, size, method)
             checked += 1
     assert checked > 50
-    assert set(got.method) == {"ols", "ridge"} and got.seed.eq(3).all()
 
 
-def test_sweep_runs_all_seeds_by_default(spark, data_root, monkeypatch):
+def test_stacked_elastic_nets_equal_coordinate_descent():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(100, 40, 7))
+    x[:, :, 6] = -x[:, :, 5] + 0.05 * rng.normal(size=(100, 40))  # two features are nearly one
+    y = x[:, :, 0] - x[:, :, 6] + rng.normal(size=(100, 40))
+    gram, rhs = np.einsum("inj,ink->ijk", x, x) / 40, np.einsum("inj,in->ij", x, y) / 40
+    for l1, l2 in ((0.01, 0.0), (0.3, 0.0), (0.008, 0.002)):
+        expected = [lm.coordinate_descent(g, r, l1, l2) for g, r in zip(gram, rhs)]
+        assert np.allclose(lm.elastic_net_stack(gram, rhs, l1, l2), expected, atol=1e-5)
+    with pytest.raises(RuntimeError, match="converge"):
+        lm.elastic_net_stack(gram, rhs, 0.01, 0.0, max_steps=2)
+
+
+def test_datasets_of_many_chunks_score_alike(segments):
+    rows, info = segments
+    scores = [{(r.dataset, r.target, r.seed, r.test_size): (r.n_train, r.n_test, r.train_r2, r.test_r2) for r in score_splits(
+        rows, info, ID, TARGETS, [0, 1], [0.2, 0.5], sweep.numeric_features, {"ols": least_squares}, chunk).collect()} for chunk in (None, 60)]
+    assert info.where("n > 60").count() > 3 and scores[0].keys() == scores[1].keys()
+    for key, (n_train, n_test, *r2) in scores[0].items():
+        assert scores[1][key][:2] == (n_train, n_test)
+        assert np.allclose(np.array(scores[1][key][2:], float), np.array(r2, float), rtol=1e-6, atol=1e-8, equal_nan=True)
+
+
+def test_whole_table_sweep_matches_numpy_fits(spark, data_root, clean, tmp_path):
+    sizes = [0.3, 0.2]
+    found = sweep.whole_table_sweep(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "log"), seeds=[0, 5], test_sizes=sizes).collect()
+    scores = {(r.dataset, r.target, r.seed, r.test_size): r for r in found}
+    table = building_features(clean).join(clean.select(ID, "property_gfa_total"), ID).join(
+        ml_table_of(clean).select(ID, "use_shares"), ID).join(segment_datasets_of(clean), ID).toPandas()
+    datasets = {d for d in table.dataset if not d.startswith("rb_rp|")}
+    assert len(scores) == len(found) == len(datasets) * len(TARGETS) * 2 * len(sizes)
+    for dataset in datasets:
+        grp = table[table.dataset == dataset]
+        x = grp[FEATURES].copy()
+        for label in ("building_type", "primary_property_type"):
+            area = grp.groupby(label).property_gfa_total.sum()
+            rank = {v: i for i, v in enumerate(sorted(area.index, key=lambda v: (-area[v], v)))}
+            x[label] = grp[label].map(rank)
+        for use in sorted({u for shares in grp.use_shares for u in shares}):
+            x[use] = [np.nan if shares.get(use, 0) is None else shares.get(use, 0) for shares in grp.use_shares]
+        for target in TARGETS:
+            kept = x.notna().all(axis=1) & grp[target].notna()
+            rows = x[kept].assign(**{ID: grp[ID], "label": grp[target]})
+            for seed in (0, 5):
+                for size in sizes:
+                    test, train = _split(rows, seed, size)
+                    row = scores[dataset, target, seed, size]
+                    assert (row.n_train, row.n_test) == (len(train), len(test))
+                    z, y = train[x.columns].to_numpy(float), train.label.to_numpy()
+                    mu, sd = z.mean(0), z.std(0)
+                    sd[sd < 1e-12] = 1
+                    w = np.linalg.lstsq((z - mu) / sd, y - y.mean(), rcond=1e-7)[0]
+                    for part, score in ((train, row.train_r2), (test, row.test_r2)):
+                        want = _r2(part.label.to_numpy(), y.mean() + (part[x.columns].to_numpy(float) - mu) / sd @ w)
+                        assert score == want if want is None else score == pytest.approx(want, rel=1e-5, abs=1e-6), (dataset, target, seed, size)
+
+
+def test_sweep_runs_all_seeds_and_resumes(spark, data_root, tmp_path, monkeypatch):
     seen = []
 
-    def batch(rows, seeds, test_sizes):
+    def scores(rows, info, seeds, test_sizes):
         seen.extend(seeds)
-        return spark.createDataFrame([(s, "all", "energy", "ols", s, 0.2, s / 100) for s in seeds],
-                                     "run_id long, dataset string, target string, method string, seed int, test_size double, test_score double")
+        return spark.createDataFrame([("all", "energy", "ols", s, 0.2, s / 100) for s in seeds],
+                                     "dataset string, target string, method string, seed int, test_size double, test_score double")
 
-    monkeypatch.setattr(sweep, "sweep_batch", batch)
-    best = sweep.segment_sweep(spark, os.path.join(data_root, "sf0.001")).collect()
-    assert seen == list(range(43))
-    assert {r.seed for r in best} == {40, 41, 42}
+    monkeypatch.setattr(sweep, "segment_scores", scores)
+    for _ in range(2):  # the second run finds every batch in the log
+        best = sweep.segment_sweep(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "log")).collect()
+        assert seen == list(range(43))
+        assert {r.seed for r in best} == {40, 41, 42}

@@ -284,6 +284,45 @@ def elastic_net_many(train: Moments, alphas: np.ndarray, rhos: np.ndarray, max_s
     raise RuntimeError(f"{len(left)} of {len(alphas)} elastic nets did not converge in {max_sweeps} sweeps")
 
 
+def elastic_net_stack(gram: np.ndarray, rhs: np.ndarray, l1: float, l2: float, max_steps: int = 1000) -> np.ndarray:
+    """Minimisers of w'Gw/2 - r'w + l1 |w|_1 + l2 |w|^2 / 2, one for each of many (G, r) of equal size.
+
+    An active-set search: where the slopes with a sign are best, the zero
+    slope with the steepest descent gets one; then the minimum for these
+    signs is solved, and the best point on the way to it is taken, at most
+    up to where a slope vanishes.  Every step lowers the objective, so the
+    search ends.  A trace of ridge picks one of several minimisers.
+    """
+    p = rhs.shape[1]
+    gram = gram + (l2 + 1e-10) * np.eye(p)
+    slopes, signs, left = np.zeros_like(rhs), np.zeros_like(rhs), np.arange(len(rhs))
+    slack = 1e-9 * (l1 + np.abs(rhs).max(1, initial=0))
+    for _ in range(max_steps):
+        g, r, w, s = gram[left], rhs[left], slopes[left], signs[left]
+        pull = r - np.einsum("ijk,ik->ij", g, w)
+        settled = ((np.abs(pull - l1 * s) <= slack[left][:, None]) | (s == 0)).all(1)
+        steepest = np.where(s == 0, np.abs(pull), 0)
+        entering, rows = steepest.argmax(1), np.arange(len(left))
+        done = settled & (steepest[rows, entering] <= l1 + slack[left])
+        enters = settled & ~done
+        s[rows[enters], entering[enters]] = np.sign(pull[rows[enters], entering[enters]])
+        g, r, w, s, left = (a[~done] for a in (g, r, w, s, left))
+        if not len(left):
+            return slopes
+        active = s != 0
+        system = g * active[:, :, None] * active[:, None, :] + np.eye(p) * ~active[:, :, None]
+        goal = np.linalg.solve(system, ((r - l1 * s) * active)[:, :, None])[:, :, 0]
+        crosses = (w != 0) & (np.sign(goal) != np.sign(w))
+        share = np.where(crosses, w / np.where(crosses, w - goal, 1), 1.0)
+        stops = np.concatenate([share, np.ones((len(left), 1))], 1)
+        points = w[:, None] + stops[:, :, None] * (goal - w)[:, None]
+        points[:, np.arange(p), np.arange(p)] *= ~crosses
+        value = np.einsum("ikj,ikj->ik", np.einsum("ijl,ikl->ikj", g, points) / 2 - r[:, None], points) + l1 * np.abs(points).sum(2)
+        slopes[left] = points[np.arange(len(left)), value.argmin(1)]
+        signs[left] = np.sign(slopes[left])
+    raise RuntimeError(f"{len(left)} of {len(rhs)} elastic nets did not converge in {max_steps} steps")
+
+
 def r2_many(data: Moments, train: Moments, slopes: np.ndarray) -> np.ndarray:
     """R² on ``data`` of fits to ``train``, one per row of raw slopes, each with the intercept that suits it."""
     offset = (data.mean_y() - train.mean_y()) - slopes @ (data.mean_x() - train.mean_x())

@@ -22,15 +22,11 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.75
 
 
-def ml_table_of(clean: DataFrame) -> DataFrame:
-    """The feature table of clean buildings: type codes, coordinates, age,
-    floors, log area, area shares, use shares and the eight targets."""
-    bid = rank_codes(clean, "building_type", "bid").select("building_type", "bid")
-    pid = rank_codes(clean, "primary_property_type", "pid").select("primary_property_type", "pid")
-    uses = (allocate_uses(clean, ID).groupBy(ID)
-            .agg(F.map_from_entries(F.collect_list(F.struct("use", "share"))).alias("use_shares")))
+def building_features(clean: DataFrame) -> DataFrame:
+    """Both type labels, coordinates, age, floors, log area, area shares and
+    the eight targets of each building, all from its own row."""
     a = F.col("property_gfa_total").cast("double")
-    base = clean.select(
+    return clean.select(
         ID, "building_type", "primary_property_type",
         F.col("latitude").alias("x"), F.col("longitude").alias("y"),
         F.col("number_of_floors").cast("double").alias("z"),
@@ -42,8 +38,21 @@ def ml_table_of(clean: DataFrame) -> DataFrame:
         safe_div("electricity_kbtu", a).alias("ie_e"), safe_div("steam_use_kbtu", a).alias("ie_s"),
         safe_div("natural_gas_kbtu", a).alias("ie_g"),
         safe_div(F.col("total_ghg_emissions") * 1000.0, a).alias("ig"))
-    out = (base.join(bid, "building_type", "left").join(pid, "primary_property_type", "left")
-           .join(uses, ID, "left"))
+
+
+def use_shares_of(clean: DataFrame) -> DataFrame:
+    """Each building's listed uses and their shares of its floor area, as a map."""
+    return (allocate_uses(clean, ID).groupBy(ID)
+            .agg(F.map_from_entries(F.collect_list(F.struct("use", "share"))).alias("use_shares")))
+
+
+def ml_table_of(clean: DataFrame) -> DataFrame:
+    """The feature table of clean buildings: type codes, coordinates, age,
+    floors, log area, area shares, use shares and the eight targets."""
+    bid = rank_codes(clean, "building_type", "bid").select("building_type", "bid")
+    pid = rank_codes(clean, "primary_property_type", "pid").select("primary_property_type", "pid")
+    out = (building_features(clean).join(bid, "building_type", "left").join(pid, "primary_property_type", "left")
+           .join(use_shares_of(clean), ID, "left"))
     return out.select(ID, F.col("bid").cast("int"), F.col("pid").cast("int"), *FEATURES,
                       F.coalesce(F.col("use_shares"), F.create_map().cast("map<string,double>")).alias("use_shares"),
                       *TARGETS)
