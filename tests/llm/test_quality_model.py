@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from wattlens.llm.quality_model import ORDER, document_quality, score_quality
+from wattlens.llm.quality_model import ORDER, STRETCH, document_quality, score_quality
 
 TRUSTED = ["the cat sat on the mat. the cat ate.", "a dog and a cat ran to the mat", "the end"] * 3 + ["on and on the dog ran"]
 
@@ -48,6 +48,7 @@ def test_perplexity_equals_brute_force(spark):
     expected = brute_force(TRUSTED)
     for i, text in enumerate(texts[:-1]):
         assert found[i].perplexity == pytest.approx(expected(text), rel=1e-5)
+        assert found[i].worst >= found[i].perplexity * (1 - 1e-6) or len(text) % STRETCH
     assert all(found[i].accepted for i in range(len(TRUSTED)))
     assert not found[len(TRUSTED) + 1].accepted
 
@@ -64,10 +65,13 @@ def test_odd_rows(spark):
 
 
 def test_job_tells_labelled_quality_apart(spark, data_root):
-    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("toxic = 0")
-    share = {r.quality: r.share for r in document_quality(spark, f"{data_root}/sf0.1").join(labels, "doc_id").selectExpr(
-        "quality", "CAST(accepted AS INT) AS a").groupBy("quality").agg({"a": "avg"}).withColumnRenamed("avg(a)", "share").collect()}
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    found = document_quality(spark, f"{data_root}/sf0.1").join(labels, "doc_id").cache()
+    accepted = F.avg(F.col("accepted").cast("int")).alias("share")
+    share = {r.quality: r.share for r in found.where("toxic = 0").groupBy("quality").agg(accepted).collect()}
     assert share[1] > 0.97 and share[0] < 0.3
+    # Only the English texts among the toxic ones hold abuse.
+    assert found.where("quality = 1 AND toxic = 1 AND lang = 'en'").agg(accepted).first().share < 0.1
 
 
 def test_clean_documents_kept_out_of_training_pass(spark, data_root):

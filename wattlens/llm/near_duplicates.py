@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.llm.contamination import words_of
-from wattlens.llm.text_batches import slices
+from wattlens.llm.text_batches import free_worker, slices
 from wattlens.session import materialize, table_path
 
 #: Words of a shingle, and the least Jaccard similarity of near duplicates.
@@ -105,6 +105,7 @@ def _bands(winner: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band keys, number of shingles and a sketch of one bit per register for each text."""
+    free_worker()
     for batch in slices(batches, max_bytes=2_000_000):
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
         winner = signatures([(s, np.ones_like(n)) for s, n in sets])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.llm.shared_files import make_folder, resolve
-from wattlens.llm.text_batches import slices, with_text
+from wattlens.llm.text_batches import held_in_worker, slices, with_text
 from wattlens.session import job_folder, materialize, table_path
 
 #: Characters of the longest n-gram.
@@ -28,14 +28,17 @@ ORDER = 5
 #: Share of a language's trusted documents that pass without the model having learned from them.
 QUANTILE = 0.995
 
-#: Parts of the trusted text, each scored by a model of the others.  The model of all parts has this number.
+#: Parts of the trusted text, each scored by the model that has its number and learns from the others.  The last learns from all.
 FOLDS = 5
+MODELS = range(FOLDS + 1)
+
+#: Characters of the runs that are also judged by themselves.
+STRETCH = 5
 
 #: Bytes of text whose n-grams are held at a time.
 SLICE_BYTES = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MODEL = pa.schema({"length": pa.int8(), "key": pa.int64(), "log_p": pa.float32(), "log_backoff": pa.float32()})
 
 
 def _codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +65,8 @@ def _text_places(size: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``left_out``, ``gram`` and ``n``: how often each run of ``ORDER`` characters occurs in column
-    ``text`` outside the fold ``left_out``; none is left out where that is ``FOLDS``."""
+    """``gram`` and ``n0``, ``n1``...: how often each run of ``ORDER`` characters occurs in column ``text``
+    outside each fold, and last anywhere.  Each of these counts trains a model of its own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=SLICE_BYTES):
@@ -78,10 +81,8 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(fold[first]), pa.array(grams.copy().view(f"<U{ORDER}").ravel().tolist(), pa.string()), pa.array(n)], ["fold", "gram", "n"])
 
-    parts = [F.sum(F.when(F.col("fold") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(FOLDS)]
-    counted = texts.select("text", "fold").mapInArrow(count, "fold long, gram string, n long").groupBy("gram").agg(F.sum("n").alias("all"), *parts)
-    others = F.array(*(F.col("all") - F.col(f"n{i}") for i in range(FOLDS)), "all")
-    return counted.select("gram", F.posexplode(others).alias("left_out", "n")).where("n > 0")
+    counted = texts.select("text", "fold").mapInArrow(count, "fold long, gram string, n long").groupBy("gram")
+    return counted.agg(*(F.sum(F.when(F.col("fold") != i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in MODELS))
 
 
 def _discounts(seen: dict[int, int]) -> list[float]:
@@ -91,53 +92,56 @@ def _discounts(seen: dict[int, int]) -> list[float]:
     return [min(max(c - (c + 1) * y * b / a, 0.1), c - 0.1) for c, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney models of ``count_ngrams``, one for each ``left_out``.
+def write_kneser_ney(counts: DataFrame, folder: str) -> None:
+    """Write the interpolated modified Kneser-Ney models of ``count_ngrams`` as one table.
 
-    Rows are ``left_out``, ``gram``, ``log_p`` (of its last character after the
-    others) and ``log_backoff`` (the weight of the shorter context where nothing
-    longer than ``gram`` was seen before a character); either may be null.
+    It has a row for each n-gram, by length and hash, and for each model i
+    ``log_p{i}`` (of its last character after the others) and ``log_backoff{i}``
+    (the weight of the shorter context where nothing longer than the n-gram
+    was seen before a character), null where the model has none.
     """
     orders = [materialize(counts)]
     for _ in range(ORDER - 1):
         # Shorter n-grams count by how many different characters precede them.
-        orders.append(materialize(orders[-1].groupBy("left_out", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))))
-    characters = {r["left_out"]: r["count"] for r in orders[-1].groupBy("left_out").count().collect()}  # a row per model
-    each = lambda value: F.array(*(value(i) for i in range(FOLDS + 1)))[F.col("left_out")]
+        orders.append(materialize(orders[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
+            *(F.count_if(F.col(f"n{i}") > 0).alias(f"n{i}") for i in MODELS))))
+    characters = orders[-1].agg(*(F.count_if(F.col(f"n{i}") > 0) for i in MODELS)).first()
     lower = None
-    model = None
     for order in reversed(orders):
-        seen = {(r["left_out"], r["n"]): r["count"] for r in order.where("n <= 4").groupBy("left_out", "n").count().collect()}  # four rows per model
-        discounts = each(lambda i: F.array(*map(F.lit, _discounts({n: seen.get((i, n), 0) for n in range(1, 5)}))))
-        rows = order.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)")).withColumn(
-            "discount", discounts[F.least(F.col("n"), F.lit(3)).cast("int") - 1])
-        contexts = rows.groupBy("left_out", "context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff"))
-        rows = rows.join(contexts, ["left_out", "context"])
-        if lower is None:
-            shorter = each(lambda i: F.lit(1 / (characters.get(i, 0) + 1)))
-        else:
+        seen = order.agg(*(F.count_if(F.col(f"n{i}") == c) for i in MODELS for c in range(1, 5))).first()
+        rows = order.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)"))
+        for i in MODELS:
+            discounts = F.array(*map(F.lit, _discounts(dict(enumerate(seen[4 * i:4 * i + 4], 1)))))
+            n = F.col(f"n{i}")
+            rows = rows.withColumn(f"d{i}", F.when(n > 0, discounts[F.least(n, F.lit(3)).cast("int") - 1]).otherwise(0.0))
+        contexts = materialize(rows.groupBy("context").agg(
+            *(F.sum(f"n{i}").alias(f"total{i}") for i in MODELS),
+            *(F.try_divide(F.sum(f"d{i}"), F.sum(f"n{i}")).alias(f"backoff{i}") for i in MODELS)))
+        rows = rows.join(contexts, "context")
+        if lower is not None:
             rows = rows.withColumn("ending", F.expr("substring(gram, 2)")).join(
-                lower.select("left_out", F.col("gram").alias("ending"), F.col("p").alias("shorter")), ["left_out", "ending"])
-            shorter = F.col("shorter")
-        lower = materialize(rows.select("left_out", "gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * shorter).alias("p")))
-        both = lower.select("left_out", "gram", F.log("p").alias("log_p"), F.lit(None).cast("double").alias("log_backoff")).unionByName(
-            contexts.select("left_out", F.col("context").alias("gram"), F.lit(None).cast("double").alias("log_p"), F.log("backoff").alias("log_backoff")))
-        model = both if model is None else model.unionByName(both)
-    return model
+                lower.select(F.col("gram").alias("ending"), *(F.col(f"p{i}").alias(f"shorter{i}") for i in MODELS)), "ending")
+        shorter = [F.lit(1 / (characters[i] + 1)) if lower is None else F.col(f"shorter{i}") for i in MODELS]
+        lower = materialize(rows.select("gram", *(F.when(F.col(f"n{i}") > 0, (
+            F.col(f"n{i}") - F.col(f"d{i}")) / F.col(f"total{i}") + F.col(f"backoff{i}") * shorter[i]).alias(f"p{i}") for i in MODELS)))
+        for rows, gram, value, name in ((lower, "gram", "p", "log_p"), (contexts, "context", "backoff", "log_backoff")):
+            values = {f"{m}{i}": F.log(f"{value}{i}") if m == name else F.lit(None).cast("double") for m in ("log_p", "log_backoff") for i in MODELS}
+            rows.select(F.col(gram).alias("gram"), *(v.alias(c) for c, v in values.items())).mapInArrow(
+                _hash_grams, "length byte, key long, " + ", ".join(f"{c} float" for c in values)).write.mode("append").parquet(folder)
 
 
 def _hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of the model with the length and hash of each n-gram in place of its characters."""
     for batch in batches:
-        grams = batch.column("gram").to_pylist()
+        grams, values = batch.column("gram").to_pylist(), batch.schema.names[1:]
         length = np.fromiter(map(len, grams), np.int64, len(grams))
         codes = np.frombuffer(("\n" * ORDER + "".join(grams)).encode("utf-32-le"), np.uint32)
         ends, keys = ORDER + np.cumsum(length), np.zeros(len(grams), np.uint64)
         for n, key in enumerate(_keys(codes)):
             keys[length == n] = key[ends[length == n] - 1] if n else 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column("left_out"), pa.array(length.astype(np.int8)), pa.array(keys.view(np.int64)),
-             *(batch.column(c).cast(pa.float32()) for c in ("log_p", "log_backoff"))], ["left_out", "length", "key", "log_p", "log_backoff"])
+            [pa.array(length.astype(np.int8)), pa.array(keys.view(np.int64)), *(batch.column(c).cast(pa.float32()) for c in values)],
+            ["length", "key", *values])
 
 
 class HashedValues:
@@ -175,20 +179,21 @@ class HashedValues:
 
 
 class CharacterModel:
-    """The model's tables as one task reads them from the shared folder."""
+    """One of the models as a task reads it from the shared folder."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, model: int):
         system, path = resolve(folder)
-        table = ds.dataset(path, _MODEL, format="parquet", filesystem=system, exclude_invalid_files=True).to_table()
-        length, log_p, backoff = (table[c].to_numpy() for c in ("length", "log_p", "log_backoff"))
+        schema = pa.schema({"length": pa.int8(), "key": pa.int64(), f"log_p{model}": pa.float32(), f"log_backoff{model}": pa.float32()})
+        table = ds.dataset(path, schema, format="parquet", filesystem=system, exclude_invalid_files=True).to_table()
+        length, _, log_p, backoff = (c.to_numpy() for c in table.columns)
         keys = table["key"].to_numpy().view(np.uint64)
         pick = lambda values, n: (chosen := np.flatnonzero((length == n) & ~np.isnan(values)), HashedValues(keys[chosen], values[chosen]))[1]
         self.log_p = [None, *(pick(log_p, n) for n in range(1, ORDER + 1))]
         self.backoff = [pick(backoff, n) for n in range(ORDER)]
         self.unseen = -np.log(int(((length == 1) & ~np.isnan(log_p)).sum()) + 1.0)
 
-    def perplexities(self, texts: list[str | None]) -> np.ndarray:
-        """Perplexity per character of each text, NaN for one without characters."""
+    def perplexities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Perplexity per character of each text, and of its least likely run of ``STRETCH`` characters; NaN without characters."""
         codes, size = _codes(texts)
         keys, at = list(_keys(codes)), _text_places(size)
         total, left = np.zeros(len(at)), np.arange(len(at))
@@ -202,19 +207,21 @@ class CharacterModel:
         total[left] += self.unseen
         sums = np.concatenate([[0.0], np.cumsum(total)])
         ends = np.cumsum(size)
+        worst = np.full(len(size), np.nan)
+        filled = size > 0
+        if filled.any():
+            # The run that begins at each character, cut off where its text ends.
+            begin = np.arange(len(total))
+            end = np.minimum(begin + STRETCH, np.repeat(ends, size))
+            runs = np.where((end - begin == STRETCH) | (begin == np.repeat(ends - size, size)), (sums[end] - sums[begin]) / (end - begin), 0)
+            worst[filled] = np.exp(-np.minimum.reduceat(runs, (ends - size)[filled]))
         with np.errstate(invalid="ignore"):
-            return np.exp(-(sums[ends] - sums[ends - size]) / size)
-
-
-@functools.lru_cache(1)
-def _model(folder: str) -> CharacterModel:
-    """The worker process's copy of the model, kept between its tasks."""
-    return CharacterModel(folder)
+            return np.exp(-(sums[ends] - sums[ends - size]) / size), worst
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_column: str = "doc_id",
                   text_column: str = "text", language_column: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """The columns ``keep`` with ``perplexity`` and ``accepted``.
+    """The columns ``keep`` with ``perplexity``, that of the text's ``worst`` run of characters, and ``accepted``.
 
     ``trusted`` lists the ids of the documents to learn from.  A document is
     accepted if its perplexity is at most the ``quantile`` of the trusted
@@ -227,43 +234,40 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str], id_colum
     known = trusted.select(F.col(id_column).alias("_id")).where("_id IS NOT NULL").distinct()
     # Copies of a text share its fold: no model is asked about a text that it has seen.
     fold = F.pmod(F.xxhash64(text_column), F.lit(FOLDS))
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"), fold.alias("fold"))
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"), fold.alias("fold"))
     # Labels grow with the corpus, so they are never broadcast, also where they are still few.
-    counts = count_ngrams(texts.join(known.hint("merge"), "_id", "left_semi"))
+    texts = materialize(texts.join(known.hint("merge"), "_id", "left_semi").drop("_id"))
     folder = job_folder(spark, "character-model")
-    kneser_ney(counts).mapInArrow(_hash_grams, "left_out int, length byte, key long, log_p float, log_backoff float").write.partitionBy(
-        "left_out").parquet(folder)
-    models = {r["left_out"] for r in spark.read.schema("left_out int").parquet(folder).distinct().collect()}
-    make_folder(f"{folder}/left_out={FOLDS}")  # there is none yet without trusted text
+    write_kneser_ney(count_ngrams(texts), folder)
 
-    def scored_by(left_out: int, rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
-        """The columns with the ``perplexity`` of each text under one of the models."""
+    def scored_by(number: int, rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
+        """The columns with ``perplexity`` and ``worst`` of each text under one of the models."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _model(f"{folder}/left_out={left_out}")
+            model = held_in_worker((folder, number), lambda: CharacterModel(folder, number))
             for batch in slices(batches, text, SLICE_BYTES):
-                value = model.perplexities(batch.column(text).to_pylist())
+                values = model.perplexities(batch.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in columns), pa.array(value, mask=np.isnan(value))], [*columns, "perplexity"])
-
-        return rows.mapInArrow(score, rows.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema)
-
-    columns = [*keep, "_id", "_lang"]
-    named = docs.withColumns({"_id": F.col(id_column), "_lang": F.col(language_column)})
-    scored = materialize(scored_by(FOLDS, *with_text(named, columns, text_column), columns))
-    limits, overall = {}, float("inf")
-    if models - {FOLDS}:
-        unseen = [scored_by(i, named.where(fold == i).select("_id", "_lang", F.col(text_column).alias("_text")), "_text", ["_id", "_lang"])
-                  for i in sorted(models - {FOLDS})]
-        learned = functools.reduce(DataFrame.unionByName, unseen).join(known, "_id", "left_semi")
-        limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(100_000))
-        limits = {r["_lang"]: r["limit"] for r in learned.rollup("_lang").agg(limit.alias("limit"), F.grouping("_lang").alias("all"))
-                  .orderBy("all").collect()}  # one row per language; the total replaces that of null
-        overall = limits.pop(None, None)
-        overall = float("inf") if overall is None else overall
-    own = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("_lang")] if limits else F.lit(None)
-    passes = F.col("perplexity") <= F.coalesce(own, F.lit(overall))
-    return scored.select(*keep, "perplexity", F.coalesce(passes, F.lit(False)).alias("accepted"))
+                    [*(batch.column(c) for c in columns), *(pa.array(v, mask=np.isnan(v)) for v in values)], [*columns, "perplexity", "worst"])
+
+        empty = F.lit(None).cast("double")
+        return rows.mapInArrow(score, rows.select(*columns, empty.alias("perplexity"), empty.alias("worst")).schema)
+
+    columns = [*keep, "_lang"]
+    scored = scored_by(FOLDS, *with_text(docs.withColumn("_lang", F.col(language_column)), columns, text_column), columns)
+    folds = [r["fold"] for r in texts.select("fold").distinct().collect()]
+    passes = F.col("perplexity").isNotNull()
+    if len(folds) > 1:
+        unseen = functools.reduce(DataFrame.unionByName, (scored_by(i, texts.where(F.col("fold") == i), "text", ["lang"]) for i in sorted(folds)))
+        limits = unseen.rollup("lang").agg(
+            *(F.percentile_approx(c, F.lit(quantile), F.lit(100_000)).alias(c) for c in ("perplexity", "worst")), F.grouping("lang").alias("all"))
+        limits = limits.orderBy("all").collect()  # one row per language; the total replaces that of null
+        for c in ("perplexity", "worst"):
+            own = {r["lang"]: r[c] for r in limits}
+            overall = own.pop(None)
+            own = F.create_map(*[F.lit(x) for pair in own.items() for x in pair])[F.col("_lang")] if own else F.lit(None)
+            passes &= F.col(c) <= F.coalesce(own, F.lit(float("inf") if overall is None else overall))
+    return scored.select(*keep, "perplexity", "worst", F.coalesce(passes, F.lit(False)).alias("accepted"))
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wattlens.llm.text_batches import PieceCodes, ragged_positions, slices, sum_runs
+from wattlens.llm.text_batches import PieceCodes, held_in_worker, ragged_positions, slices, sum_runs
 from wattlens.session import table_path
 
 #: Distinct words a task remembers before it starts afresh; bounds memory, not results.
@@ -152,12 +152,6 @@ class PieceCoder:
         return b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-@functools.cache
-def _coder(model_file: str) -> PieceCoder:
-    """The worker process's coder, kept between its tasks."""
-    return PieceCoder(model_file)
-
-
 def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text_column: str = "text") -> DataFrame:
     """The columns ``keep`` with ``piece_ids`` of each whole text and ``restored``, whether decoding them gives the text back.
 
@@ -166,7 +160,7 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text_column
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model_file)
+        coder = held_in_worker(model_file, lambda: PieceCoder(model_file))
         for batch in slices(batches, "_text"):
             texts = [t or "" for t in batch.column("_text").to_pylist()]
             ids, size = coder.encode(texts)

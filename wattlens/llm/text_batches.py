@@ -31,6 +31,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     pa.default_memory_pool().release_unused()
 
 
+_HELD: dict = {}
+
+
+def held_in_worker(key: object, make: Callable[[], object]) -> object:
+    """The one large object that a worker process keeps between its tasks; another key replaces it.
+
+    Workers outlive a stage, so tasks of a stage that needs none call
+    ``free_worker`` to have the memory.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
+def free_worker() -> None:
+    """Drop what earlier tasks left in this worker process."""
+    _HELD.clear()
+
+
 def with_text(docs: DataFrame, keep: list[str], text_column: str) -> tuple[DataFrame, str]:
     """The columns ``keep`` with the text, sent to Python once, and the text's name among them."""
     if text_column in keep:
