@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, run
 
 
 def test_each_stage_drops_what_it_should(spark, sf_dir):
@@ -28,3 +28,10 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
     for _, stage in STAGES:
         empty = stage(spark, empty, str(tmp_path))
         assert empty.count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = ["one two three four five six", "the bread is baked at night", "a river runs through the old town", "one two three four five six"]
+    rows = [(7, texts[0], "a"), (7, texts[1], "b"), (7, texts[1], "b"), (None, texts[2], "c"), (None, texts[2], "c"), (8, texts[3], "d")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert sorted(r.text for r in kept) == sorted(set(texts))
