@@ -37,28 +37,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose perplexity no trusted document of their language has."""
+    """Drop documents that are less likely, as a whole or in one run of characters, than trusted ones of their language.
+
+    Texts that are null or empty are dropped too; rows are judged one by one, so repeated rows share their fate.
+    """
     small_batches(spark)
     return score_quality(docs, trusted_documents(spark, data_dir), docs.columns).where("accepted").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, and those without an id."""
+    """Keep one document of each near-duplicate class.
+
+    A document is told from others by its id and text together: different
+    texts that share an id, or have none, are compared like any others, and
+    of rows that repeat both one stays.
+    """
     small_batches(spark)
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.withColumn("_id_and_text", F.xxhash64("doc_id", "text"))
+    first = near_duplicate_classes(rows, "_id_and_text").where("_id_and_text = class_id").select("_id_and_text").distinct()
+    kept = rows.join(first.hint("merge"), "_id_and_text", "left_semi").dropDuplicates(["_id_and_text", "doc_id"])
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of benchmark items."""
+    """Drop documents of which a twentieth or more is text of benchmark items; a null text has none."""
     small_batches(spark)
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     return contamination(find_passages(docs, items, docs.columns, slop=0)).where("NOT contaminated").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """SentencePiece ids of each document."""
+    """SentencePiece ids of each document, none for a null text; repeated rows are encoded alike."""
     small_batches(spark)
     return encode_pieces(docs, piece_model(), ["doc_id", "lang", "source"])
 
