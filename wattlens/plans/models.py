@@ -520,7 +520,7 @@ def _path_mses(folds: list[lm.Moments], alphas, rho: float, centre, scale) -> li
 def _lasso_cv_variant(folds, test, scaled: bool, rho: float = 1.0):
     train = lm.total(folds)
     centre, scale = train.scale() if scaled else lm.unit_scale(train)
-    alphas = path_grid(train, rho, centre, scale, intercept=True)
+    alphas = path_grid(train, rho, centre, scale, intercept=False)
     mses = _path_mses(folds, alphas, rho, centre, scale)
     best = min(range(len(alphas)), key=lambda i: (mses[i], -alphas[i]))
     refit = lm.elastic_net(train, float(alphas[best]), rho, False, centre, scale)
@@ -598,6 +598,7 @@ def lars_breakpoints(train: lm.Moments, centre, scale) -> list[float]:
     points = [lam]
     active.append(int(np.argmax(np.abs(corr))))
     signs[active[0]] = np.sign(corr[active[0]])
+    left = None  # the feature that the last step dropped, still at the same correlation
     for _ in range(4 * p):
         idx = np.array(active)
         direction = np.zeros(p)
@@ -608,6 +609,8 @@ def lars_breakpoints(train: lm.Moments, centre, scale) -> list[float]:
             if j in active:
                 continue
             for s in (1.0, -1.0):
+                if j == left and s == signs[j]:
+                    continue
                 den = s - a[j] if s == 1.0 else -1.0 - a[j]
                 num = (lam - corr[j]) if s == 1.0 else (lam + corr[j])
                 if abs(den) > 1e-15:
@@ -627,6 +630,7 @@ def lars_breakpoints(train: lm.Moments, centre, scale) -> list[float]:
             break
         points.append(lam)
         kind, j = event
+        left = j if kind == "drop" else None
         if kind == "add":
             active.append(j)
             signs[j] = np.sign(corr[j])
