@@ -139,7 +139,8 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                .withColumn("_rhi", F.ceil("_h").cast("long"))
                .withColumn("_frac", F.col("_h") - F.col("_rlo"))
                .drop("_n"))
-    joined = _null_safe_join(ranked, targets, keys) if keys else ranked.crossJoin(targets)
+    # Without groups there is one target per probability.
+    joined = _null_safe_join(ranked, targets, keys) if keys else ranked.crossJoin(F.broadcast(targets))
     covers_lo = (F.col("_before") <= F.col("_rlo")) & (F.col("_rlo") < F.col("_before") + F.col("_w"))
     covers_hi = (F.col("_before") <= F.col("_rhi")) & (F.col("_rhi") < F.col("_before") + F.col("_w"))
     hits = joined.where(covers_lo | covers_hi)
