@@ -1,5 +1,6 @@
 """Model jobs against brute-force numpy fits on the same model frame rows."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -7,7 +8,9 @@ import pytest
 
 from wattlens.operators import svr
 from wattlens.plans import models
-from wattlens.plans.features import FEATURES
+from wattlens.plans.common import ID, load_clean
+from wattlens.plans.features import FEATURES, ml_table_of
+from wattlens.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -171,3 +174,21 @@ def test_linear_svr_scores_its_own_solution(spark, small_dir, frame):
     want = [_r2(test.label.to_numpy(), zq @ t[:-1] + t[-1]) for t in thetas]
     assert np.allclose(got.test_r2.to_numpy(), want, atol=1e-6)
     assert got.best.sum() == 1
+
+
+def test_seeds_do_not_copy_the_rows(spark, data_root, monkeypatch):
+    """Tables written on the way hold each row once, and every seed scores as a plain fit of its split."""
+    written = []
+    monkeypatch.setattr(models, "materialize", lambda df: written.append(materialize(df)) or written[-1])
+    small = os.path.join(data_root, "sf0.001")
+    found = {r.seed: r.test_r2 for r in models.seed_stability(spark, small, seeds=4).collect()}
+    frame = models.long_frame(ml_table_of(load_clean(spark, small)), ["ie"]).toPandas()
+    assert [t.count() for t in written] == [len(frame)]
+    for seed in range(4):
+        order = sorted(range(len(frame)), key=lambda i: hashlib.md5(f"{seed}:{frame[ID][i]}".encode()).hexdigest())
+        test, train = np.split(frame.iloc[order], [int(np.ceil(0.3 * len(frame)))])
+        centre = train[FEATURES].mean()
+        x, z = ((side[FEATURES] - centre).assign(one=1.0).to_numpy() for side in (train, test))
+        error = test["label"] - z @ np.linalg.lstsq(x, train["label"], rcond=1e-10)[0]
+        assert found[str(seed)] == pytest.approx(1 - (error**2).mean() / test["label"].var(ddof=0))
+    assert found["mean"] == pytest.approx(np.mean([found[str(s)] for s in range(4)]))
