@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_contamination import plain_words
+from wattlens.llm import near_duplicates
 from wattlens.llm.near_duplicates import connected_components, near_duplicate_classes, shingles, signatures
 
 
@@ -78,3 +79,23 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 200), (203, 203)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {200: 200, 201: 200}
+
+
+def test_links_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    rng = random.Random(6)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(200):
+        copy = list(base)
+        for _ in range(2 + i % 2):
+            copy[rng.randrange(200)] = f"own{rng.random()}"
+        rows.append((i, " ".join(copy)))
+    edges = []
+
+    def counted(links):
+        edges.append(links.where("a != b").distinct().count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counted)
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == brute_force(dict(rows))
+    assert max(edges) < 4 * len(rows)

@@ -34,6 +34,9 @@ REGISTERS = BANDS * ROWS
 #: Sketch bits of 128 in which a pair may differ: six deviations above the mean at the least similarity.
 SKETCH_BITS, SKETCH_MISS = 128, 34
 
+#: Further documents with which those outside a bucket's largest component are compared before all pairs are.
+MORE_HUBS = 3
+
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -190,7 +193,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         for side in ("a", "b"):
             pairs = pairs.join(outlines.select(*(F.col(c).alias(f"{c}_{side}") for c in outlines.columns)),
                                F.col(side) == F.col(f"id_{side}")).drop(f"id_{side}")
-        return pairs.where(_alike("a", "b")).select("a", "b")
+        return pairs.where(_alike("a", "b")).select("a", "b", _sketch_gap("a", "b").alias("gap"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Pairs whose shingle sets are similar enough."""
@@ -202,21 +205,38 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     hubs = outlined(bucketed.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = materialize(similar(hubs.groupBy("b").agg(F.min("a").alias("a"))))
 
+    def apart_in(joined: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several components, with each bucket's largest."""
+        placed = bucketed.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = materialize(placed.join(split.select("band"), "band"))
+        largest = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+        return placed.join(largest, "band")
+
+    # Near copies of one text may be less alike than each is to others of them: those still outside
+    # their bucket's largest component try other members of it, each time the one that looks most alike.
+    joined = connected_components(links)
+    placed = apart_in(joined)
+    for attempt in range(MORE_HUBS):
+        hub = placed.where("component = largest").groupBy("band").agg(F.min_by("id", F.xxhash64("id", F.lit(attempt))).alias("a"))
+        tried = outlined(placed.where("component != largest").join(hub, "band").select("a", F.col("id").alias("b")).distinct())
+        found = materialize(similar(tried.groupBy("b").agg(F.min_by("a", F.struct("gap", "a")).alias("a"))))
+        if found.isEmpty():
+            break
+        joined = connected_components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(found))
+        placed = apart_in(joined)
+
     # Then all pairs of a bucket that are still apart.  One side of such a pair is outside the
     # bucket's largest component, so the members of that are never paired with each other.
-    joined = connected_components(links)
-    placed = bucketed.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(split.select("band"), "band"))
-    largest = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    placed = placed.join(largest, "band").join(outlines, "id").join(sets.withColumnRenamed("shingles", "set"), "id")
+    placed = placed.join(outlines, "id").join(sets.withColumnRenamed("shingles", "set"), "id")
     sides = [placed.select("band", "largest", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "sketch_a", "sketch_b", "set")))
              for side in ("a", "b")]
     apart = (F.col("component_a") != F.col("component_b")) & (F.col("component_a") != F.col("largest")) & (
         (F.col("component_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
     # The join itself decides on similarity, so that it makes a row per link and not per pair.
     late = sides[0].join(sides[1].drop("largest").withColumnRenamed("band", "other"), (F.col("band") == F.col("other")) & apart & _alike("a", "b") & _similar())
-    late = late.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    late = late.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    links = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
     classes = connected_components(links.unionByName(late).unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return rows.select("id").join(classes, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("component", "id").alias("class_id"))
@@ -225,8 +245,12 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def _alike(a: str, b: str) -> F.Column:
     """Whether sizes and sketches allow a pair the least similarity."""
     size = lambda f: f(F.col(f"size_{a}"), F.col(f"size_{b}"))
-    differ = sum(F.bit_count(F.col(f"{s}_{a}").bitwiseXOR(F.col(f"{s}_{b}"))) for s in ("sketch_a", "sketch_b"))
-    return (size(F.least) >= SIMILARITY * size(F.greatest)) & (differ <= SKETCH_MISS)
+    return (size(F.least) >= SIMILARITY * size(F.greatest)) & (_sketch_gap(a, b) <= SKETCH_MISS)
+
+
+def _sketch_gap(a: str, b: str) -> F.Column:
+    """Number of sketch bits in which a pair differs."""
+    return sum(F.bit_count(F.col(f"{s}_{a}").bitwiseXOR(F.col(f"{s}_{b}"))) for s in ("sketch_a", "sketch_b"))
 
 
 def _similar() -> F.Column:
