@@ -3,12 +3,13 @@
 import hashlib
 import math
 import os
+import time
 
 import numpy as np
 import pytest
 
 from wattlens.operators import linear as lm
-from wattlens.operators.nested_splits import least_squares, score_splits
+from wattlens.operators.nested_splits import hashes, least_squares, score_splits
 from wattlens.plans import sweep
 from wattlens.plans.common import ID, load_clean
 from wattlens.plans.features import FEATURES, TARGETS, building_features, ml_table_of, segment_datasets_of
@@ -71,6 +72,21 @@ def test_sweep_scores_match_numpy_fits(clean, segments):
     assert checked > 50
 
 
+def test_hashes_of_many_ids_equal_single_ones_and_take_less_time():
+    ids = np.concatenate([np.arange(-20, 20_000), 10**np.arange(19), 10**np.arange(19) - 1, [-2**63, 2**63 - 1]])
+    for seed in (0, 42, -3):
+        assert hashes(seed, ids).tolist() == [_hash(seed, i) for i in ids.tolist()]
+    many = np.arange(1_000_000, 1_200_000)
+
+    def seconds(work) -> float:
+        began = time.perf_counter()
+        work()
+        return time.perf_counter() - began
+
+    one_by_one = min(seconds(lambda: [hashlib.md5(f"42:{i}".encode()).digest() for i in many.tolist()]) for _ in range(3))
+    assert min(seconds(lambda: hashes(42, many)) for _ in range(3)) < one_by_one
+
+
 def test_stacked_elastic_nets_equal_coordinate_descent():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(100, 40, 7))
